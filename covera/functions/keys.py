@@ -37,7 +37,8 @@ def hash_value(c, seed) -> Column:
     The value depends only on the seed and the id, never on partitioning or
     row order, and any SQL engine with ``md5`` computes the same number.
     """
-    text = F.concat(F.lit(f"{seed}:"), _col(c).cast("string"))
+    prefix = seed if isinstance(seed, Column) else F.lit(str(seed))
+    text = F.concat(prefix, F.lit(":"), _col(c).cast("string"))
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long")
 
 

@@ -210,3 +210,19 @@ def gaussian_kde(df: DataFrame, value: str, by: str, grid: Sequence[float]) -> D
         (F.sum(F.exp(-0.5 * z * z)) / (F.first("_n") * F.first("_h") * math.sqrt(2 * math.pi)))
         .alias("density"))
     return dens.select(by, "grid", "density")
+
+
+def column_quantiles(df: DataFrame, cols: Sequence[str], qs: Sequence[float],
+                     names: Sequence[str]) -> DataFrame:
+    """Exact quantiles of several columns in one job.
+
+    The columns are melted into ``(column, value)`` rows and ranked as groups
+    of one pass, instead of one plan per column.  Returns one row with
+    ``<col>__<name>`` columns.
+    """
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("_col"), F.col(c).cast("double").alias("_x")) for c in cols
+    ])).alias("_m")).select("_m._col", "_m._x")
+    q = quantiles(long, "_x", qs, by=["_col"], names=list(names))
+    return q.agg(*[F.max(F.when(F.col("_col") == c, F.col(n))).alias(f"{c}__{n}")
+                   for c in cols for n in names])
