@@ -293,7 +293,7 @@ def latest_frequency(book: Book) -> DataFrame:
         "policy_id", "frequency")
 
 
-def lapse_life_mart(book: Book, as_of: int = AS_OF) -> DataFrame:
+def lapse_life_mart(book: Book, as_of: int = AS_OF, with_status: bool = False) -> DataFrame:
     current = book.current()
     rows = one_per_policy(current).where(F.col("line") == "LIFE")
     life = latest_main_life(book).select(
@@ -310,7 +310,8 @@ def lapse_life_mart(book: Book, as_of: int = AS_OF) -> DataFrame:
     return out.select("policy_id", "product", "frequency", "entry_age", "smoker", "bmi_band",
                       "sex", "marital", "life_stage",
                       *[_zero(f"q{i}") for i in range(1, 5)],
-                      F.when(F.col("status") == "LA", 1).otherwise(0).alias("lapsed"))
+                      F.when(F.col("status") == "LA", 1).otherwise(0).alias("lapsed"),
+                      *(["status"] if with_status else []))
 
 
 def decode_attributes(current: DataFrame, codes: DataFrame) -> DataFrame:
@@ -334,7 +335,7 @@ def decode_attributes(current: DataFrame, codes: DataFrame) -> DataFrame:
     return out.drop("_product_code", "_product_company", "_status_code", "_status_company")
 
 
-def lapse_general_mart(book: Book, as_of: int = AS_OF) -> DataFrame:
+def lapse_general_mart(book: Book, as_of: int = AS_OF, with_status: bool = False) -> DataFrame:
     rows = one_per_policy(book.current()).where(F.col("line") == "PNC")
     rows = decode_attributes(rows, book.raw("codes"))
     owners = owner_profile(book.clients(), as_of)
@@ -350,7 +351,8 @@ def lapse_general_mart(book: Book, as_of: int = AS_OF) -> DataFrame:
         F.datediff(int_to_date("first_claim"), F.col("start_date")).alias("days_to_first_claim"),
         F.datediff(as_of_date(as_of), F.col("start_date")).alias("tenure_days"),
         "sex", "life_stage",
-        F.when(F.col("status") == "LA", 1).otherwise(0).alias("lapsed"))
+        F.when(F.col("status") == "LA", 1).otherwise(0).alias("lapsed"),
+        *(["status"] if with_status else []))
 
 
 def propensity_mart(book: Book, as_of: int = AS_OF) -> DataFrame:

@@ -16,6 +16,9 @@ _DEFAULTS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Skip per-call Python stack capture for error context: every Column
+    # function otherwise makes several extra round trips to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
