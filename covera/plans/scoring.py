@@ -329,3 +329,41 @@ def random_search_job(spark: SparkSession, base_dir: str, n_configs: int = 20, k
     best = max(rows, key=lambda r: (r[4] if r[4] is not None else -1, -r[0]))
     return spark.createDataFrame([(*r, r[0] == best[0]) for r in rows],
                                  "config int, trees int, depth int, min_leaf int, mean_auc double, best boolean")
+
+
+LDA_FEATURES = ["entry_age", "q1", "q2", "q3", "q4"]
+
+
+def linear_discriminant_fit_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Class means and pooled within-class covariance (divisor n - K); each row
+    gets ``x' S^-1 m_c - m_c' S^-1 m_c / 2 + ln(prior_c)`` per class."""
+    import numpy as np
+    from covera.operators import linear
+    mart = lapse_life_mart(Book(spark, base_dir)).where(F.col("entry_age").isNotNull())
+    x = mart.select("policy_id", "lapsed", *[F.col(c).cast("double").alias(c) for c in LDA_FEATURES]).cache()
+    classes = sorted(r[0] for r in x.select("lapsed").distinct().collect())
+    p = len(LDA_FEATURES)
+    n_tot, scatter, means, counts = 0.0, np.zeros((p, p)), {}, {}
+    for c in classes:
+        n, s, g = linear.gram(x.where(F.col("lapsed") == c), LDA_FEATURES)
+        m = s / n
+        scatter += g - n * np.outer(m, m)
+        means[c], counts[c] = m, n
+        n_tot += n
+    cov = scatter / (n_tot - len(classes))
+    inv = np.linalg.pinv(cov)
+    scores = {}
+    for c in (0, 1):
+        if c in means:
+            w = inv @ means[c]
+            const = -0.5 * means[c] @ inv @ means[c] + np.log(counts[c] / n_tot)
+            scores[c] = from_weights(LDA_FEATURES, w, const)
+        else:
+            scores[c] = F.lit(None).cast("double")
+    return x.select("policy_id", scores[0].alias("score_0"), scores[1].alias("score_1")).withColumn(
+        "predicted", F.when(F.col("score_1") > F.col("score_0"), 1).otherwise(0))
+
+
+def from_weights(cols, w, b):
+    from covera.operators.linear import dot_expr
+    return dot_expr(cols, w, b)
