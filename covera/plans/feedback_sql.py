@@ -104,3 +104,8 @@ UNIFY_FEEDBACK_SQL = """
 SELECT feedback_id, source, company, nullif(trim(location), '') AS location, trim(text) AS text, date
 FROM (SELECT DISTINCT ON (feedback_id) * FROM feedback) WHERE source IN ('review', 'post')
 """
+
+FEEDBACK_STREAM_SCORES_SQL = f"""WITH pol AS ({FEEDBACK_POLARITY_SQL})
+SELECT f.feedback_id, f.source, f.company, f.date, pol.compound, pol.sentiment_class
+FROM (SELECT DISTINCT ON (feedback_id) * FROM feedback WHERE text IS NOT NULL) f JOIN pol USING (feedback_id)
+"""

@@ -305,3 +305,13 @@ UNION ALL
 SELECT '*' AS product, status, count(*) AS n, count(*) / (SELECT count(*) FROM cur1) AS share
 FROM cur1 GROUP BY status
 """
+
+PAYMENT_STREAM_DAILY_SQL = f"""
+WITH p AS (SELECT DISTINCT ON (txn_id) txn_id, trim(policy_id) AS policy_id,
+                  {sql_date('effective')} AS pay_date, amount
+           FROM payments WHERE trim(account_code) = 'LP' AND account_type = 'S' AND txn_code = 'B522'
+             AND effective <> 0 AND amount IS NOT NULL)
+SELECT policy_id, pay_date, count(DISTINCT txn_id) AS n_payments,
+       CAST(sum(amount) AS DECIMAL(27,2)) AS total_amount
+FROM p WHERE pay_date IS NOT NULL GROUP BY 1, 2
+"""
