@@ -34,6 +34,9 @@ def build_session(master: str | None = None, app: str = "covera",
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            # In local mode the driver JVM is also the executor.
+            builder = builder.config("spark.driver.memory", "16g")
     for key, value in _DEFAULTS.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
