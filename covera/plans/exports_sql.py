@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the export round trips."""
+"""DuckDB SQL for the export round trips."""
 
 from covera.plans.sql_common import CURRENT_POLICIES
 

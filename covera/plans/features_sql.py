@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the feature preparation jobs."""
+"""DuckDB SQL for the feature preparation jobs."""
 
 from covera.plans.marts_sql import AGENT_CHURN_MART_SQL, LAPSE_LIFE_MART_SQL
 

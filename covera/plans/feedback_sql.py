@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the feedback text jobs."""
+"""DuckDB SQL for the feedback text jobs."""
 
 _CLEAN = r"""
 fb AS (SELECT DISTINCT ON (feedback_id) * FROM feedback),

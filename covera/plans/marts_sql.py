@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) stating what the ingest jobs and marts return.
+"""DuckDB SQL stating what the ingest jobs and marts return.
 
 Each constant is a complete statement over the raw tables registered as views
 under their own names; tests compare the Spark jobs with them.

@@ -1,4 +1,4 @@
-"""Brute-force reference SQL (DuckDB) for the neighbour jobs."""
+"""Brute-force DuckDB SQL for the neighbour jobs."""
 
 _MAIN = """
 ml AS (SELECT * FROM (SELECT trim(policy_id) AS policy_id, CAST(entry_age AS DOUBLE) AS age, bmi,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the monthly premium series views."""
+"""DuckDB SQL for the monthly premium series views."""
 
 from covera.plans.sql_common import CURRENT_POLICIES, sql_date
 

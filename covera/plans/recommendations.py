@@ -10,7 +10,7 @@ from covera.plans.ingest import current_policies
 from covera.plans.sql_common import CURRENT_POLICIES
 from covera.sources.tables import read_table
 
-# Reference SQL: item cosine over unit-scaled holdings, computed per client.
+# DuckDB SQL: item cosine over unit-scaled holdings, computed per client.
 CROSS_SELL_SQL = f"""
 WITH {CURRENT_POLICIES},
 h AS (SELECT DISTINCT client_id, product FROM cur),

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the reports."""
+"""DuckDB SQL for the reports."""
 
 from covera.plans.marts_sql import LAPSE_LIFE_MART_SQL
 from covera.plans.sql_common import CURRENT_POLICIES, sql_date

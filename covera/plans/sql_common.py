@@ -1,4 +1,4 @@
-"""Shared SQL fragments for the reference SQL that states what a job returns.
+"""Shared SQL fragments for the DuckDB SQL that states what a job returns.
 
 The statements are DuckDB SQL over the raw tables registered as views under
 their own names; tests run them next to the Spark jobs and compare results.
