@@ -160,3 +160,24 @@ def cluster_centroid_undersample_job(spark: SparkSession, base_dir: str) -> Data
     centres = [(float(c[0]), float(c[1]), 0) for c in km.clusterCenters()[:m]]
     cdf = spark.createDataFrame(centres, "f_log_amount double, f_days double, fraud_flag int")
     return fraud.unionByName(cdf)
+
+
+def isolation_forest_scores_job(spark: SparkSession, base_dir: str, trees: int = 100,
+                                sample: int = 100) -> DataFrame:
+    """Isolation-forest score of claims from log amount and days since start.
+
+    Missing features (no current policy, non-positive amount) take the
+    column mean so that every claim with an amount is scored.
+    """
+    from covera.operators import isolation
+    book = Book(spark, base_dir)
+    claims = book.claims().where(F.col("amount").isNotNull())
+    starts = book.current_one().select("policy_id", "start_date")
+    x = claims.join(starts, "policy_id", "left").select(
+        "claim_id", F.ln(F.col("amount").cast("double")).alias("f_log_amount"),
+        F.datediff(int_to_date("effective"), F.col("start_date")).cast("double").alias("f_days"))
+    means = x.agg(*[F.avg(c).alias(c) for c in FEATURES]).collect()[0]
+    x = x.withColumns({c: F.coalesce(F.col(c), F.lit(float(means[c] or 0.0))) for c in FEATURES}).cache()
+    forest = isolation.fit_trees(x, "claim_id", FEATURES, trees=trees, sample=sample)
+    scored = isolation.score(x, "claim_id", FEATURES, forest, sample)
+    return scored.select("claim_id", "score", (F.col("score") > 0.5).alias("outlier"))

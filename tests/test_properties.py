@@ -112,3 +112,16 @@ def test_pca_ratios_sum_to_one(spark, small):
     assert rows[-1]["cumulative"] == pytest.approx(1.0)
     k = rows[0]["k95"]
     assert rows[k - 1]["cumulative"] >= 0.95 - 1e-9
+
+
+def test_isolation_forest_scores_are_stable(spark, data_dir):
+    from covera.plans import claims_models
+    d = f"{data_dir}/sf0.01"
+    a = {r["claim_id"]: r["score"] for r in claims_models.isolation_forest_scores_job(spark, d).collect()}
+    b = {r["claim_id"]: r["score"] for r in
+         claims_models.isolation_forest_scores_job(spark, d, trees=400).collect()}
+    ids = sorted(a)
+    ra = np.argsort(np.argsort([a[i] for i in ids]))
+    rb = np.argsort(np.argsort([b[i] for i in ids]))
+    assert np.corrcoef(ra, rb)[0, 1] >= 0.9
+    assert all(0.0 < v < 1.0 for v in a.values())
