@@ -20,7 +20,9 @@ def _col(c) -> Column:
 
 def int_to_date(c) -> Column:
     """``yyyymmdd`` integer to ``DATE``; sentinels and impossible dates to null."""
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(f"CASE WHEN `{c}` BETWEEN 10000101 AND 99991231 "
+                      f"THEN try_to_date(CAST(`{c}` AS STRING), 'yyyyMMdd') END")
     return F.when(c.between(10000101, 99991231),
                   F.try_to_date(c.cast("string"), "yyyyMMdd"))
 

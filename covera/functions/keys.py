@@ -12,16 +12,22 @@ def _col(c) -> Column:
 
 def key(c) -> Column:
     """Trimmed string key (the extracts pad keys and codes with blanks)."""
-    return F.trim(_col(c))
+    if isinstance(c, str):
+        return F.expr(f"trim(`{c}`)")
+    return F.trim(c)
 
 
 def key_upper(c) -> Column:
-    return F.upper(F.trim(_col(c)))
+    if isinstance(c, str):
+        return F.expr(f"upper(trim(`{c}`))")
+    return F.upper(F.trim(c))
 
 
 def blank_to_null(c) -> Column:
     """Trimmed value, null when empty."""
-    t = F.trim(_col(c))
+    if isinstance(c, str):
+        return F.expr(f"nullif(trim(`{c}`), '')")
+    t = F.trim(c)
     return F.when(F.length(t) > 0, t)
 
 

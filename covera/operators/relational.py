@@ -34,12 +34,16 @@ def first_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
     so it is deterministic and runs as a partial aggregate.
     """
     other = [c for c in df.columns if c not in keys]
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_cols)],
-                      *[F.col(c) for c in other])
-    pick = F.max(packed) if descending else F.min(packed)
+    if all(isinstance(o, str) for o in order):
+        fields = ", ".join([f"`{o}` AS _o{i}" for i, o in enumerate(order)] + [f"`{c}`" for c in other])
+        pick = F.expr(f"{'max' if descending else 'min'}(struct({fields}))")
+    else:
+        order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
+        packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_cols)],
+                          *[F.col(c) for c in other])
+        pick = F.max(packed) if descending else F.min(packed)
     out = df.groupBy(*keys).agg(pick.alias("_row"))
-    return out.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in other])
+    return out.selectExpr(*[f"`{k}`" for k in keys], *[f"_row.`{c}` AS `{c}`" for c in other])
 
 
 def attach_aggregates(base: DataFrame, child: DataFrame, on: Sequence[str],
