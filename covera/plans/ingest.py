@@ -178,7 +178,7 @@ def premium_ledger(payments: DataFrame) -> DataFrame:
 def policy_current_snapshot_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the current-state policy table and return it as stored."""
     current = current_policies(read_table(spark, base_dir, "policies"))
-    path = table_path(spark, "policy_current")
+    path = table_path(spark, "policy_current", base_dir)
     current.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -186,7 +186,7 @@ def policy_current_snapshot_job(spark: SparkSession, base_dir: str) -> DataFrame
 def ingest_holders_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Upsert the client dimension into the client table keyed by client id."""
     dim = client_dimension(read_table(spark, base_dir, "holders"))
-    path = table_path(spark, "clients")
+    path = table_path(spark, "clients", base_dir)
     existing = read_current(spark, path)
     merged = dim if existing is None else merge_by_key(existing, dim, ["client_id"])
     return write_version(spark, merged, path)
@@ -196,8 +196,8 @@ def ingest_payments_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed premium ledger with quarantine; rerunning rewrites the same table."""
     raw = spark.read.schema(PAYMENT_SCHEMA).parquet(f"{base_dir.rstrip('/')}/payments.parquet")
     good, quarantine = split_ledger(raw)
-    quarantine.write.mode("overwrite").parquet(table_path(spark, "ledger_quarantine"))
-    path = table_path(spark, "ledger")
+    quarantine.write.mode("overwrite").parquet(table_path(spark, "ledger_quarantine", base_dir))
+    path = table_path(spark, "ledger", base_dir)
     good.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -69,7 +69,7 @@ def lapse_life_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     mart = _numeric(lapse_life_mart(Book(spark, base_dir), with_status=True), LIFE_NUMBERS)
     mart = models.with_split(mart, "policy_id").cache()
     model = tuned_classifier(mart.where(~F.col("in_test")), "policy_id", "lapsed", LIFE_CATEGORIES, LIFE_NUMBERS,
-                             table_path(spark, "models/lapse_life"))
+                             table_path(spark, "models/lapse_life", base_dir))
     return _score(model, mart, "policy_id", "p_lapse").cache()
 
 
@@ -82,7 +82,7 @@ def lapse_general_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
     mart = _numeric(lapse_general_mart(Book(spark, base_dir), with_status=True), GENERAL_NUMBERS)
     mart = models.with_split(mart, "policy_id").cache()
     model = tuned_classifier(mart.where(~F.col("in_test")), "policy_id", "lapsed", GENERAL_CATEGORIES,
-                             GENERAL_NUMBERS, table_path(spark, "models/lapse_general"))
+                             GENERAL_NUMBERS, table_path(spark, "models/lapse_general", base_dir))
     s = _score(model, mart, "policy_id", "p_lapse")
     return s.where(F.col("status") == "IF").select("policy_id", "p_lapse", "predicted", "in_test")
 
@@ -91,7 +91,7 @@ def propensity_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
     mart = propensity_mart(Book(spark, base_dir)).drop("n_products")
     mart = models.with_split(_numeric(mart, PROPENSITY_NUMBERS), "client_id").cache()
     model = tuned_classifier(mart.where(~F.col("in_test")), "client_id", "multi_product", PROPENSITY_CATEGORIES,
-                             PROPENSITY_NUMBERS, table_path(spark, "models/propensity"))
+                             PROPENSITY_NUMBERS, table_path(spark, "models/propensity", base_dir))
     s = _score(model, mart, "client_id", "p_buy")
     return s.where(F.col("multi_product") == 0).select("client_id", "p_buy", "predicted", "in_test")
 

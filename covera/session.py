@@ -69,9 +69,17 @@ def shared_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def table_path(spark: SparkSession, name: str) -> str:
-    """Stable location of a job's output table under the shared root."""
-    return f"{shared_root(spark)}/tables/{name}"
+def table_path(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """Stable location of a job's output table under the shared root.
+
+    With ``source`` (the input folder) each source gets its own table, so an
+    upsert target only ever receives rows of its own extracts.
+    """
+    if source is None:
+        return f"{shared_root(spark)}/tables/{name}"
+    import hashlib
+    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:10]
+    return f"{shared_root(spark)}/tables/{name}-{tag}"
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
