@@ -66,7 +66,7 @@ def test_auc_with_tied_scores(spark):
     df = spark.createDataFrame([(0, 0.2), (0, 0.5), (1, 0.5), (1, 0.9)], "y int, p double")
     assert evaluate.auc_value(df, "y", "p").collect()[0]["auc"] == pytest.approx(0.875)
     curve = evaluate.roc(df, "y", "p").collect()
-    assert {r["auc"] for r in curve} == {pytest.approx(0.875)}
+    assert all(r["auc"] == pytest.approx(0.875) for r in curve)
     assert len(curve) == 4
 
 
