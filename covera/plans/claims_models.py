@@ -91,7 +91,7 @@ def claim_fraud_detection_job(spark: SparkSession, base_dir: str) -> DataFrame:
     keep = sample.hash_rank(clean, [], "_h", "_md5").where(F.col("_rank") < m)
     balanced = train.where(F.col("fraud_flag") == 1).unionByName(keep.select(*train.columns))
     lr = LogisticRegression(featuresCol="features", labelCol="label", elasticNetParam=1.0,
-                            regParam=0.01, maxIter=200).fit(balanced)
+                            regParam=0.001, maxIter=200).fit(balanced)
     parts = []
     for name, model in (("gaussian_nb", nb), ("logistic_l1", lr)):
         scored = model.transform(test).withColumn("_pred", F.col("prediction").cast("int"))
