@@ -1,5 +1,8 @@
 """Profiling: quantiles, modes, summaries, missing values, repeats, shapes.
 
+Reduced intermediates (distinct values with counts, their positions) are
+persisted because each is read several times by the lookups below.
+
 Exact quantiles are computed without buffering a group in one task: rows are
 first reduced to distinct ``(group, value, count)``; each group's distinct
 values are split into ranges by an approximate sketch; values are ranked
@@ -13,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,7 +43,8 @@ def value_ranks(df: DataFrame, value: str, by: Sequence[str] = (), ranges: int =
     ``groups`` has ``by, _n`` (non-null rows) and ``_cuts``.
     """
     counts = (df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value).cast("double")))
-              .groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c")))
+              .groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
+              .persist(StorageLevel.MEMORY_AND_DISK))
     probs = [i / ranges for i in range(1, ranges)]
     groups = counts.groupBy(*by).agg(
         F.sum("_c").alias("_n"),
@@ -54,8 +59,8 @@ def value_ranks(df: DataFrame, value: str, by: Sequence[str] = (), ranges: int =
     offsets = sizes.withColumn("_off", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
     located = (located.join(offsets.select(*by, "_b", "_off"), [*by, "_b"])
                .withColumn("_cum", F.col("_off") + F.col("_before"))
-               .drop("_off", "_before"))
-    return located, groups
+               .drop("_off", "_before").persist(StorageLevel.MEMORY_AND_DISK))
+    return located, groups.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _value_at(located: DataFrame, offsets: DataFrame, targets: DataFrame, by: list[str],

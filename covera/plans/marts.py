@@ -9,6 +9,7 @@ turns each of those hot keys into a single row before any join.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -183,7 +184,7 @@ def payment_defaults(book: Book, as_of: int = AS_OF) -> DataFrame:
 
 
 def customer_engagement(book: Book, as_of: int = AS_OF) -> DataFrame:
-    pd_rows = payment_defaults(book, as_of)
+    pd_rows = payment_defaults(book, as_of).persist(StorageLevel.MEMORY_AND_DISK)
     per_client = pd_rows.groupBy("client_id").agg(
         F.count_distinct("product").alias("n_products"),
         F.count_distinct("policy_id").alias("n_policies"),
@@ -204,7 +205,8 @@ def customer_engagement(book: Book, as_of: int = AS_OF) -> DataFrame:
            .withColumn("default_rate", F.col("total_defaults").cast("double") / F.col("n_instalments"))
            .withColumn("score", (5 * F.col("n_products") + 4 * F.col("n_policies")
                                  + 3 * F.col("approved_claims") - 3 * F.col("cancelled_claims")
-                                 ).cast("double") - 3 * F.col("default_rate")))
+                                 ).cast("double") - 3 * F.col("default_rate"))
+           .persist(StorageLevel.MEMORY_AND_DISK))
     ranked = global_rank(out, "score", "_r")
     total = out.agg(F.count(F.lit(1)).alias("_n"))
     ranked = ranked.crossJoin(F.broadcast(total))
