@@ -134,3 +134,41 @@ def union_all(dfs: Iterable[DataFrame]) -> DataFrame:
     for d in dfs[1:]:
         out = out.unionByName(d, allowMissingColumns=True)
     return out
+
+
+def columns_by_type(df: DataFrame, kind: str) -> list[str]:
+    """Names of numeric (``kind='numeric'``) or other (``'categorical'``) columns."""
+    numeric = {"tinyint", "smallint", "int", "bigint", "float", "double"}
+    out = []
+    for f in df.schema.fields:
+        t = f.dataType.simpleString()
+        is_num = t in numeric or t.startswith("decimal")
+        if (kind == "numeric") == is_num:
+            out.append(f.name)
+    return out
+
+
+def parse_range(c: Column | str) -> Column:
+    """``'20-40'`` to ``struct(start, end, mid)``; malformed text gives nulls."""
+    x = F.col(c) if isinstance(c, str) else c
+    parts = F.split(F.trim(x), r"\s*-\s*")
+    lo = F.when(F.size(parts) == 2, parts.getItem(0)).try_cast("double")
+    hi = F.when(F.size(parts) == 2, parts.getItem(1)).try_cast("double")
+    return F.struct(lo.alias("start"), hi.alias("end"), ((lo + hi) / 2).alias("mid"))
+
+
+def drop_nulls(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Rows with no null in ``cols`` (all columns by default)."""
+    return df.na.drop(how="any", subset=list(cols) if cols else None)
+
+
+def head(df: DataFrame, n: int, order: Sequence[str], last: bool = False) -> DataFrame:
+    """First (or last) ``n`` rows in a total order; a top-k, not a full sort."""
+    cols = [F.desc(c) if last else F.asc(c) for c in order]
+    return df.orderBy(*cols).limit(n)
+
+
+def hash_sample(df: DataFrame, id_col: str, fraction: float, seed: int = 42) -> DataFrame:
+    """Reproducible sample: rows whose id hash falls below ``fraction``."""
+    from covera.functions.keys import unit_hash
+    return df.where(unit_hash(F.col(id_col).cast("string"), seed) < fraction)

@@ -109,3 +109,19 @@ def test_exact_quantiles_match_interpolation(spark):
     assert [q["g"]["a"], q["g"]["b"], q["g"]["c"]] == pytest.approx(list(np.quantile(vals, [0.1, 0.5, 0.99])))
     assert q["h"]["b"] == 4.0
     assert q[None]["b"] == 2.0
+
+
+def test_small_helpers(spark):
+    from covera.operators import relational as rel
+    df = spark.createDataFrame([("20-40", 1, None), ("x", 2, "a"), ("5 - 7", 3, "b")],
+                               "r string, n int, s string")
+    out = [tuple(r[0]) for r in df.select(rel.parse_range("r")).collect()]
+    assert out[0] == (20.0, 40.0, 30.0) and out[1] == (None, None, None) and out[2] == (5.0, 7.0, 6.0)
+    assert rel.columns_by_type(df, "numeric") == ["n"]
+    assert rel.columns_by_type(df, "categorical") == ["r", "s"]
+    assert rel.drop_nulls(df).count() == 2
+    assert [r["n"] for r in rel.head(df, 2, ["n"], last=True).collect()] == [3, 2]
+    ids = spark.range(1000).withColumnRenamed("id", "k")
+    a = {r["k"] for r in rel.hash_sample(ids, "k", 0.3).collect()}
+    assert a == {r["k"] for r in rel.hash_sample(ids.repartition(7), "k", 0.3).collect()}
+    assert 200 < len(a) < 400
