@@ -297,7 +297,10 @@ def random_forest_fit_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feature_importances_job(spark: SparkSession, base_dir: str) -> DataFrame:
     x, feats = onehot_life(spark, base_dir)
-    rf = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=100, seed=42)
+    # Every split may use every feature, so one-hot levels of the same
+    # attribute do not take each other's share of the importance.
+    rf = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=100, seed=42,
+                                featureSubsetStrategy="all")
     imp = rf.fit(x).featureImportances.toArray()
     rows = sorted(((f, float(v)) for f, v in zip(feats, imp)), key=lambda t: (-t[1], t[0]))
     return spark.createDataFrame([(f, v, i + 1) for i, (f, v) in enumerate(rows)],
