@@ -83,8 +83,13 @@ def claim_fraud_detection_job(spark: SparkSession, base_dir: str) -> DataFrame:
     on every fraud row plus as many non-fraud rows (smallest hash)."""
     x, _ = prepared(spark, base_dir)
     train, test = x.where(~F.col("in_test")), x.where("in_test")
-    nb = NaiveBayes(modelType="gaussian", featuresCol="features", labelCol="label").fit(train)
     m = train.where(F.col("fraud_flag") == 1).count()
+    n = train.count()
+    # Thresholds equal to the class shares turn the decision into one with
+    # equal priors, so a rare class is not swamped by its prior.
+    share = m / n if n else 0.5
+    nb = NaiveBayes(modelType="gaussian", featuresCol="features", labelCol="label",
+                    thresholds=[max(1 - share, 1e-9), max(share, 1e-9)]).fit(train)
     clean = train.where(F.col("fraud_flag") == 0).withColumns({
         "_h": hash_value(F.col("claim_id"), 42),
         "_md5": F.md5(F.concat(F.lit("42:"), F.col("claim_id").cast("string")))})
