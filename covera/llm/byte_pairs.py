@@ -24,7 +24,7 @@ from covera.sources.tables import read_table
 _CUT = re.compile(r"(?<=\S) ")
 _NONE = 1 << 62
 #: Words (and parts of words) whose ids a worker keeps per generation, and the longest kept.
-_MOST_WORDS = 400_000
+_MOST_WORDS = 200_000
 _LONGEST_KEPT = 200
 _CODED = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
 

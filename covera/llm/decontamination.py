@@ -63,7 +63,7 @@ class Templates:
     """Window hashes of texts; remembers the codes of chunks met lately."""
 
     def __init__(self):
-        self.tokens = Recent(token, 400_000)
+        self.tokens = Recent(token, 200_000)
 
     def windows(self, text: str, width: int) -> tuple[np.ndarray, np.ndarray, list[str], np.ndarray]:
         """Window hashes, slot flag per token, chunks, and the chunk of each token."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-_CHUNK = 1 << 21  # bytes hashed at a time; bounds memory for long texts
+_CHUNK = 1 << 19  # bytes hashed at a time; bounds memory for long texts
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -17,15 +18,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covera.llm.tables import batch, text_slices
+from covera.llm.tables import Recent, batch, text_slices
 from covera.sources.tables import read_table
 
 BLANK = "▁"
 _CUT = re.compile("(?<=[^ ]) ")
 #: A character without a piece costs this much more than the rarest piece.
 _UNKNOWN_PENALTY = 10.0
-#: Trie nodes a worker keeps before it starts a new trie.
-_MOST_NODES = 1_000_000
+#: Trie nodes a worker keeps before it starts a new trie, and counts it keeps per generation.
+_MOST_NODES = 500_000
+_MOST_WORDS = 200_000
+#: Longer pre-tokens are counted without the trie.
+_LONGEST_KEPT = 200
 _COUNTS = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64())])
 
 
@@ -45,39 +49,50 @@ def piece_scores(model_file: str) -> dict[str, float]:
     return dict(zip(map(model.id_to_piece, ids), scores.tolist()))
 
 
-class PrefixTrie(dict):
-    """Pre-token -> number of tokens; computes missing entries on first use."""
+class PrefixTrie:
+    """Forward scores of the unigram model for every prefix met."""
 
     def __init__(self, scores: dict[str, float]):
-        super().__init__()
         self.scores = scores
         lengths: dict[str, set[int]] = {}
         for piece in scores:
             lengths.setdefault(piece[-3:], set()).add(len(piece))
         self.lengths = {tail: sorted(found) for tail, found in lengths.items()}  # by last three characters
         self.unknown = min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
+        self.counts = Recent(self.count, _MOST_WORDS)
         self.start()
 
     def start(self) -> None:
-        self.clear()
-        self.child: dict[tuple[int, str], int] = {}
-        self.best = [(0.0, 0)]  # per node: score, minus the tokens of the best segmentation
+        self.child: dict[int, int] = {}  # node and next character -> node
+        self.best, self.tokens = array("d", [0.0]), array("q", [0])  # best segmentation of each node's prefix
 
-    def __missing__(self, word: str) -> int:
+    def count(self, word: str) -> int:
+        """Tokens of a pre-token; adds the prefixes that the trie does not hold yet."""
+        if len(word) > _LONGEST_KEPT:
+            return self.count_alone(word)
         if len(self.best) > _MOST_NODES:
             self.start()
-        if len(word) > 1000:  # not worth keeping
-            return -self.forward(word)[1]
         node, path = 0, [(0.0, 0)]
         for end, char in enumerate(word, 1):
-            key = (node, char)
-            node = self.child.get(key)
-            if node is None:
+            key = node << 21 | ord(char)
+            node = self.child.get(key, 0)
+            if not node:
                 node = self.child[key] = len(self.best)
-                self.best.append(self.step(word, end, path))
-            path.append(self.best[node])
-        self[word] = -path[-1][1]
-        return self[word]
+                score, tokens = self.step(word, end, path)
+                self.best.append(score)
+                self.tokens.append(tokens)
+            path.append((self.best[node], self.tokens[node]))
+        return -path[-1][1]
+
+    def count_alone(self, word: str) -> int:
+        """Tokens of a very long pre-token, which would only fill the trie."""
+        reach = max(map(max, self.lengths.values()), default=1)
+        path = [(0.0, 0)]  # of the last characters of ``seen``
+        for end in range(1, len(word) + 1):
+            seen = word[max(0, end - reach):end]
+            path = path[-len(seen):]
+            path.append(self.step(seen, len(seen), path))
+        return -path[-1][1]
 
     def step(self, word: str, end: int, path: list[tuple[float, int]]) -> tuple[float, int]:
         """Best (score, -tokens) of the first ``end`` characters; ties take fewer tokens."""
@@ -92,12 +107,6 @@ class PrefixTrie(dict):
             options.append((score + self.unknown, tokens - len(word[end - 1].encode())))
         return max(options)
 
-    def forward(self, word: str) -> tuple[float, int]:
-        path = [(0.0, 0)]
-        for end in range(1, len(word) + 1):
-            path.append(self.step(word, end, path))
-        return path[-1]
-
 
 @lru_cache(maxsize=1)
 def _trie(scores: tuple[tuple[str, float], ...]) -> PrefixTrie:
@@ -110,7 +119,7 @@ def count_tokens(text: str | None, trie: PrefixTrie) -> int:
     first, *rest = _CUT.split(text)
     words = [BLANK + first.replace(" ", BLANK)]
     words += [BLANK + w.replace(" ", BLANK) if " " in w else BLANK + w for w in rest]
-    return sum(map(trie.__getitem__, words))
+    return sum([trie.counts[w] if len(w) <= _LONGEST_KEPT else trie.count(w) for w in words])
 
 
 def token_counts(docs: DataFrame, scores: dict[str, float]) -> DataFrame:

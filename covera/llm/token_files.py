@@ -47,7 +47,7 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.chunks = Recent(self.encode_chunk, 400_000)
+        self.chunks = Recent(self.encode_chunk, 200_000)
 
     def encode_chunk(self, chunk: str) -> bytes:
         if chunk.isascii() and "<" not in chunk:  # "<" may begin a special token

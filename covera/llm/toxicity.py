@@ -10,6 +10,7 @@ softmax are trained together, in NumPy, on a bounded sample of labelled texts.
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -39,7 +40,7 @@ class SubwordModel:
 
     def __init__(self, weights: dict[str, float], bias: float):
         self.weights, self.bias = weights, bias
-        self.words = Recent(self.logit, 400_000)
+        self.words = Recent(self.logit, 200_000)
 
     def logit(self, word: str) -> float:
         grams = subwords(word)
@@ -69,16 +70,22 @@ def train(texts: list[str], toxic: list[int], rounds: int = 200, rate: float = 0
     doc_start = np.concatenate(([0], np.cumsum([len(r) for r in rows])[:-1]))
     doc_words = np.concatenate(rows)
     grams: dict[str, int] = {}
-    parts = [[grams.setdefault(g, len(grams)) for g in subwords(w)] for w in index]
-    size = np.array([len(p) for p in parts])
-    word_grams = np.concatenate(parts)
-    word_start = np.concatenate(([0], np.cumsum(size)[:-1]))
+    flat, size = array("i"), np.zeros(len(index))
+    for w, word in enumerate(index):
+        held = subwords(word)
+        flat.extend([grams.setdefault(g, len(grams)) for g in held])
+        size[w] = len(held)
+    word_grams = np.frombuffer(flat, np.int32)
+    ends = np.cumsum(size).astype(int)
 
     seen = np.zeros((2, len(grams)))  # texts that hold each n-gram, by label
     for r, label in zip(rows, toxic):
-        held = np.unique(np.concatenate([parts[w] for w in r]))
-        seen[int(label), held] += 1
+        held = np.concatenate([word_grams[ends[w] - int(size[w]):ends[w]] for w in r])
+        seen[int(label), np.unique(held)] += 1
     used = seen.sum(0) >= least
+    kept = used[word_grams]
+    word_of = np.repeat(np.arange(len(index), dtype=np.int32), size.astype(int))[kept]
+    word_grams = word_grams[kept]
     rng = np.random.default_rng(seed)
     vectors = rng.normal(0, 0.01, (len(grams), DIMENSIONS))
     total = np.array([(y == 0).sum(), (y == 1).sum()])
@@ -93,7 +100,7 @@ def train(texts: list[str], toxic: list[int], rounds: int = 200, rate: float = 0
     for _ in range(rounds):
         margin = vectors @ (softmax[1] - softmax[0])
         margin[rng.random(len(grams)) < dropped] = 0  # no word may lean on a single n-gram
-        word = np.add.reduceat(margin[word_grams], word_start) / size
+        word = np.bincount(word_of, margin[word_grams], len(index)) / size
         of_words = word[doc_words]
         of_words[rng.random(len(doc_words)) < dropped] = -30  # nor a text on a single word
         most = np.maximum.reduceat(of_words, doc_start)
@@ -102,8 +109,7 @@ def train(texts: list[str], toxic: list[int], rounds: int = 200, rate: float = 0
         chance = 1 / (1 + np.exp(-(most + bias[1] - bias[0])))
         error = np.where((y == 1) & (chance < doubt), 0, chance - y) / len(y)
         of_word = np.bincount(doc_words, error[doc_of] * share, len(index)) / size
-        push = np.bincount(word_grams, np.repeat(of_word, size), len(grams))
-        push[~used] = 0
+        push = np.bincount(word_grams, of_word[word_of], len(grams))
         step = push @ vectors
         past_v += (push ** 2 - past_v) * 0.05
         past_s += ((step ** 2).sum() - past_s) * 0.05
@@ -112,7 +118,7 @@ def train(texts: list[str], toxic: list[int], rounds: int = 200, rate: float = 0
         softmax += rate * 0.1 * np.outer([1, -1], step) / np.sqrt(past_s)
         bias += rate * np.array([1, -1]) * error.sum() / np.sqrt(past_b)
     margin = vectors @ (softmax[1] - softmax[0])
-    word = np.add.reduceat(margin[word_grams], word_start) / size
+    word = np.bincount(word_of, margin[word_grams], len(index)) / size
     slope, offset = calibrate(np.maximum.reduceat(word[doc_words], doc_start), y)
     return {g: float(slope * margin[i]) for g, i in grams.items() if used[i]}, offset
 
@@ -130,10 +136,10 @@ def calibrate(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3) -> tuple[floa
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 4000,
-                   longest: int = 20_000) -> tuple[dict[str, float], float]:
+                   longest: int = 5_000) -> tuple[dict[str, float], float]:
     """Train on about ``sample`` labelled texts of at most ``longest`` characters each.
 
-    Both bounds keep the sample that reaches the driver under 80 MB.  Labels
+    Both bounds keep the sample that reaches the driver under 20 MB.  Labels
     stay in their natural proportion, so scores are calibrated; a document
     with several labels counts as toxic if one says so.
     """
