@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -23,54 +24,51 @@ from covera.sources.tables import read_table
 
 _CUT = re.compile(r"(?<=\S) ")
 _NONE = 1 << 62
+_LATIN_END = "\u0250"  # letters before it are letters in every version of Unicode
 #: Words (and parts of words) whose ids a worker keeps per generation, and the longest kept.
-_MOST_WORDS = 200_000
+_MOST_WORDS = 300_000
 _LONGEST_KEPT = 200
 _CODED = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
 
 
-def merge_pairs(ids: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
-    """Apply the lowest-ranked merge, leftmost first, until none is left."""
+def merge_pairs(ids: list[int], ranks: dict[tuple[int, int], int], merged: list[int]) -> list[int]:
+    """Apply the lowest-ranked merge, leftmost first, until none is left.
+
+    ``ranks`` holds the rank of each mergeable pair, shifted left by 32 bits;
+    ``merged`` the id that each rank produces.
+    """
     n = len(ids)
     if n < 2:
         return ids
-    size = 1 << (n - 1).bit_length()
-    tree = [_NONE] * (2 * size)  # leaf i: rank of (symbol i, next symbol) above its position
-    for i in range(n - 1):
-        found = merges.get((ids[i], ids[i + 1]))
-        if found:
-            tree[size + i] = found[0] << 32 | i
+    get, size = ranks.get, 1 << (n - 1).bit_length()
+    # Leaf i: rank of the pair that begins at symbol i, with i in the low bits.
+    tree = [_NONE] * size + [get(pair, _NONE) | i for i, pair in enumerate(zip(ids, ids[1:]))] + [_NONE] * (size - n + 1)
     for k in range(size - 1, 0, -1):
         a, b = tree[2 * k], tree[2 * k + 1]
         tree[k] = a if a < b else b
     after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-
-    def put(i: int) -> None:
-        j = after[i]
-        found = merges.get((ids[i], ids[j])) if j < n else None
-        k = size + i
-        tree[k] = found[0] << 32 | i if found else _NONE
-        k >>= 1
-        while k:
-            a, b = tree[2 * k], tree[2 * k + 1]
-            low = a if a < b else b
-            if tree[k] == low:
-                break
-            tree[k] = low
-            k >>= 1
-
-    while tree[1] != _NONE:
-        i = tree[1] & 0xFFFFFFFF
+    while (low := tree[1]) < _NONE:
+        i = low & 0xFFFFFFFF
         j = after[i]
-        ids[i] = merges[ids[i], ids[j]][1]
-        ids[j] = -1
-        after[i] = after[j]
-        if after[i] < n:
-            before[after[i]] = i
-        put(j)
-        put(i)
-        if before[i] >= 0:
-            put(before[i])
+        ids[i], ids[j] = merged[low >> 32], -1
+        after[i] = k = after[j]
+        if k < n:
+            before[k] = i
+        for at in (j, i, before[i]):
+            if at < 0:
+                continue
+            k = after[at]
+            value = get((ids[at], ids[k]), _NONE) | at if k < n else _NONE
+            k = size + at
+            tree[k] = value
+            while k > 1:
+                other = tree[k ^ 1]
+                k >>= 1
+                if other < value:
+                    value = other
+                if tree[k] == value:
+                    break
+                tree[k] = value
     return [x for x in ids if x >= 0]
 
 
@@ -91,12 +89,14 @@ class ByteCodec:
         self.parts = Recent(self.encode_part, _MOST_WORDS)
         model = json.loads(definition)
         self.vocab: dict[str, int] = model["model"]["vocab"]
-        self.merges = {(self.vocab[a], self.vocab[b]): (rank, self.vocab[a + b])
-                       for rank, (a, b) in enumerate(model["model"]["merges"])}
+        merges = model["model"]["merges"]
+        self.ranks = {(self.vocab[a], self.vocab[b]): rank << 32 for rank, (a, b) in enumerate(merges)}
+        self.merged = [self.vocab[a + b] for a, b in merges]
         self.special = {t["content"]: t["id"] for t in model["added_tokens"]}
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.pre = pre_tokenizers.ByteLevel(add_prefix_space=False)  # splits and spells bytes as the vocabulary does
-        letters = _byte_letters()
+        self.letters = letters = _byte_letters()
+        self.first = [self.vocab[c] for c, _ in sorted(letters.items(), key=lambda x: x[1])]  # ids of single bytes
         self.bytes = [b""] * (1 + max([*self.vocab.values(), *self.special.values()]))
         for token, i in self.vocab.items():
             self.bytes[i] = bytes(letters[c] for c in token)
@@ -104,11 +104,17 @@ class ByteCodec:
             self.bytes[i] = token.encode()
 
     def encode_part(self, part: str) -> bytes:
-        return np.array(merge_pairs([self.vocab[c] for c in part], self.merges), np.int32).tobytes()
+        """Ids of one pre-token."""
+        return array("i", merge_pairs([self.first[b] for b in part.encode()], self.ranks, self.merged)).tobytes()
 
     def encode_word(self, word: str) -> bytes:
-        return b"".join([self.parts[p] if len(p) <= _LONGEST_KEPT else self.encode_part(p)
-                         for p, _ in self.pre.pre_tokenize_str(word)])
+        """Ids of a text in which no blank follows a non-blank."""
+        body = word.rstrip(".,")
+        if word[:1] == " " and body[1:].isalpha() and max(body) < _LATIN_END:  # a blank with its word, and the rest
+            parts = [body, word[len(body):]] if len(body) < len(word) else [body]
+        else:
+            parts = [bytes([self.letters[c] for c in p]).decode() for p, _ in self.pre.pre_tokenize_str(word)]
+        return b"".join([self.parts[p] if len(p) <= _LONGEST_KEPT else self.encode_part(p) for p in parts])
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as int32 bytes."""

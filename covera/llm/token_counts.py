@@ -12,6 +12,7 @@ import os
 import re
 from array import array
 from functools import lru_cache
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,8 @@ _CUT = re.compile("(?<=[^ ]) ")
 #: A character without a piece costs this much more than the rarest piece.
 _UNKNOWN_PENALTY = 10.0
 #: Trie nodes a worker keeps before it starts a new trie, and counts it keeps per generation.
-_MOST_NODES = 500_000
-_MOST_WORDS = 200_000
+_MOST_NODES = 1_000_000
+_MOST_WORDS = 400_000
 #: Longer pre-tokens are counted without the trie.
 _LONGEST_KEPT = 200
 _COUNTS = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64())])
@@ -56,9 +57,13 @@ class PrefixTrie:
         self.scores = scores
         lengths: dict[str, set[int]] = {}
         for piece in scores:
-            lengths.setdefault(piece[-3:], set()).add(len(piece))
+            lengths.setdefault(piece[-3:], {1, 2}).add(len(piece))
         self.lengths = {tail: sorted(found) for tail, found in lengths.items()}  # by last three characters
+        self.reach = max(map(len, scores), default=1)
         self.unknown = min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
+        # Marks that no piece joins to a letter before them are always tokens of their own.
+        joined = {p[-1] for p in scores if len(p) > 1 and p[-2].isalpha()}
+        self.apart = {mark for mark in ".,;:!?" if mark in scores and mark not in joined}
         self.counts = Recent(self.count, _MOST_WORDS)
         self.start()
 
@@ -70,42 +75,50 @@ class PrefixTrie:
         """Tokens of a pre-token; adds the prefixes that the trie does not hold yet."""
         if len(word) > _LONGEST_KEPT:
             return self.count_alone(word)
+        if word[-1:] in self.apart and word[-2:-1].isalpha():
+            return self.counts[word[:-1]] + 1
         if len(self.best) > _MOST_NODES:
             self.start()
-        node, path = 0, [(0.0, 0)]
-        for end, char in enumerate(word, 1):
-            key = node << 21 | ord(char)
-            node = self.child.get(key, 0)
-            if not node:
-                node = self.child[key] = len(self.best)
-                score, tokens = self.step(word, end, path)
-                self.best.append(score)
-                self.tokens.append(tokens)
-            path.append((self.best[node], self.tokens[node]))
-        return -path[-1][1]
+        child, nodes = self.child, [0]
+        for char in word:
+            node = child.get(nodes[-1] << 21 | ord(char))
+            if node is None:
+                break
+            nodes.append(node)
+        else:
+            return self.tokens[nodes[-1]]
+        node, known = nodes[-1], len(nodes)
+        scores, tokens = [self.best[n] for n in nodes], [self.tokens[n] for n in nodes]
+        for end in range(known, len(word) + 1):
+            self.step(word, end, scores, tokens)
+            child[node << 21 | ord(word[end - 1])] = node = len(self.best)
+            self.best.append(scores[-1])
+            self.tokens.append(tokens[-1])
+        return tokens[-1]
 
     def count_alone(self, word: str) -> int:
         """Tokens of a very long pre-token, which would only fill the trie."""
-        reach = max(map(max, self.lengths.values()), default=1)
-        path = [(0.0, 0)]  # of the last characters of ``seen``
+        scores, tokens = [0.0], [0]  # of the last characters only
         for end in range(1, len(word) + 1):
-            seen = word[max(0, end - reach):end]
-            path = path[-len(seen):]
-            path.append(self.step(seen, len(seen), path))
-        return -path[-1][1]
-
-    def step(self, word: str, end: int, path: list[tuple[float, int]]) -> tuple[float, int]:
-        """Best (score, -tokens) of the first ``end`` characters; ties take fewer tokens."""
-        options = []
-        for size in (1, 2, *self.lengths.get(word[max(0, end - 3):end], ())):
-            start = end - size
-            score = self.scores.get(word[start:end]) if start >= 0 else None
-            if score is not None:
-                options.append((path[start][0] + score, path[start][1] - 1))
+            seen = word[max(0, end - self.reach):end]
+            scores, tokens = scores[-len(seen):], tokens[-len(seen):]
+            self.step(seen, len(seen), scores, tokens)
+        return tokens[-1]
+
+    def step(self, word: str, end: int, scores: list[float], tokens: list[int]) -> None:
+        """Append the best score and its tokens for the first ``end`` characters; ties take fewer tokens."""
+        get, best, fewest = self.scores.get, -inf, 0
+        for size in self.lengths.get(word[max(0, end - 3):end], (1, 2)):
+            if size <= end and (score := get(word[end - size:end])) is not None:
+                score += scores[end - size]
+                if score > best or score == best and tokens[end - size] + 1 < fewest:
+                    best, fewest = score, tokens[end - size] + 1
         if word[end - 1] not in self.scores:  # falls back to its bytes
-            score, tokens = path[end - 1]
-            options.append((score + self.unknown, tokens - len(word[end - 1].encode())))
-        return max(options)
+            score = scores[end - 1] + self.unknown
+            if score > best:
+                best, fewest = score, tokens[end - 1] + len(word[end - 1].encode("utf-8", "replace"))
+        scores.append(best)
+        tokens.append(fewest)
 
 
 @lru_cache(maxsize=1)
