@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 from array import array
 from functools import lru_cache
 
@@ -24,10 +25,10 @@ from covera.sources.tables import read_table
 
 _CUT = re.compile(r"(?<=\S) ")
 _NONE = 1 << 62
+_MARKS = string.punctuation.replace("'", "")  # after a letter, a run of these is one pre-token
 _LATIN_END = "\u0250"  # letters before it are letters in every version of Unicode
-#: Words (and parts of words) whose ids a worker keeps per generation, and the longest kept.
-_MOST_WORDS = 300_000
-_LONGEST_KEPT = 200
+#: Words, and pre-tokens, whose ids a worker keeps per generation.
+_MOST_WORDS = 400_000
 _CODED = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
 
 
@@ -35,40 +36,41 @@ def merge_pairs(ids: list[int], ranks: dict[tuple[int, int], int], merged: list[
     """Apply the lowest-ranked merge, leftmost first, until none is left.
 
     ``ranks`` holds the rank of each mergeable pair, shifted left by 32 bits;
-    ``merged`` the id that each rank produces.
+    ``merged`` the id that each rank produces.  Every node of the segment tree
+    covers 16 nodes of the level below, so a common word has a single level.
     """
     n = len(ids)
     if n < 2:
         return ids
-    get, size = ranks.get, 1 << (n - 1).bit_length()
+    get = ranks.get
     # Leaf i: rank of the pair that begins at symbol i, with i in the low bits.
-    tree = [_NONE] * size + [get(pair, _NONE) | i for i, pair in enumerate(zip(ids, ids[1:]))] + [_NONE] * (size - n + 1)
-    for k in range(size - 1, 0, -1):
-        a, b = tree[2 * k], tree[2 * k + 1]
-        tree[k] = a if a < b else b
+    leaves = [get(pair, _NONE) | i for i, pair in enumerate(zip(ids, ids[1:]))]
+    levels = [leaves]
+    while len(levels[-1]) > 16:
+        below = levels[-1]
+        levels.append([min(below[k:k + 16]) for k in range(0, len(below), 16)])
     after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-    while (low := tree[1]) < _NONE:
+    while (low := min(levels[-1])) < _NONE:
         i = low & 0xFFFFFFFF
         j = after[i]
         ids[i], ids[j] = merged[low >> 32], -1
         after[i] = k = after[j]
+        if j < n - 1:
+            leaves[j] = _NONE
         if k < n:
             before[k] = i
-        for at in (j, i, before[i]):
-            if at < 0:
-                continue
-            k = after[at]
-            value = get((ids[at], ids[k]), _NONE) | at if k < n else _NONE
-            k = size + at
-            tree[k] = value
-            while k > 1:
-                other = tree[k ^ 1]
-                k >>= 1
-                if other < value:
-                    value = other
-                if tree[k] == value:
-                    break
-                tree[k] = value
+            leaves[i] = get((ids[i], ids[k]), _NONE) | i
+        else:
+            leaves[i] = _NONE
+        k = before[i]
+        if k >= 0:
+            leaves[k] = get((ids[k], ids[i]), _NONE) | k
+        if len(levels) > 1:
+            changed = {i, j, max(k, 0)}
+            for below, level in zip(levels, levels[1:]):
+                changed = {c >> 4 for c in changed if c < len(below)}
+                for c in changed:
+                    level[c] = min(below[c * 16:c * 16 + 16])
     return [x for x in ids if x >= 0]
 
 
@@ -85,7 +87,7 @@ class ByteCodec:
     def __init__(self, definition: str):
         from tokenizers import pre_tokenizers
 
-        self.words = Recent(self.encode_word, _MOST_WORDS)
+        self.words = Recent(lambda word: self.encode_word(" " + word), _MOST_WORDS)
         self.parts = Recent(self.encode_part, _MOST_WORDS)
         model = json.loads(definition)
         self.vocab: dict[str, int] = model["model"]["vocab"]
@@ -109,12 +111,12 @@ class ByteCodec:
 
     def encode_word(self, word: str) -> bytes:
         """Ids of a text in which no blank follows a non-blank."""
-        body = word.rstrip(".,")
+        body = word.rstrip(_MARKS)
         if word[:1] == " " and body[1:].isalpha() and max(body) < _LATIN_END:  # a blank with its word, and the rest
             parts = [body, word[len(body):]] if len(body) < len(word) else [body]
         else:
             parts = [bytes([self.letters[c] for c in p]).decode() for p, _ in self.pre.pre_tokenize_str(word)]
-        return b"".join([self.parts[p] if len(p) <= _LONGEST_KEPT else self.encode_part(p) for p in parts])
+        return b"".join([self.parts[p] for p in parts])
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as int32 bytes."""
@@ -125,9 +127,10 @@ class ByteCodec:
                 out.append(np.int32(self.special[part]).tobytes())
             elif part:
                 # A blank after a non-blank always begins a new pre-token.
-                first, *rest = _CUT.split(part)
-                out += [self.words[w] if len(w) <= _LONGEST_KEPT else self.encode_word(w)
-                        for w in [first, *[" " + w for w in rest]]]
+                words = _CUT.split(part)
+                words[0] = self.encode_word(words[0])
+                words[1:] = map(self.words.__getitem__, words[1:])
+                out += words
         return b"".join(out)
 
     def decode(self, ids: bytes) -> str:

@@ -68,7 +68,7 @@ class Templates:
     def windows(self, text: str, width: int) -> tuple[np.ndarray, np.ndarray, list[str], np.ndarray]:
         """Window hashes, slot flag per token, chunks, and the chunk of each token."""
         chunks = text.split()
-        codes = np.array([self.tokens[c] if len(c) <= 100 else token(c) for c in chunks], np.uint64)
+        codes = np.fromiter(map(self.tokens.__getitem__, chunks), np.uint64, len(chunks))
         at = np.flatnonzero(codes)
         codes = codes[at]
         flags = codes & np.uint64(7)

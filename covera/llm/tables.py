@@ -53,13 +53,18 @@ def read_text(path: str) -> str:
 
 
 class Recent(dict):
-    """Results of ``make`` for keys used lately, in two generations of bounded size."""
+    """Results of ``make`` for words used lately, in two generations of bounded size.
 
-    def __init__(self, make, most: int):
+    Words longer than ``longest`` are worked out each time and not kept.
+    """
+
+    def __init__(self, make, most: int, longest: int = 100):
         super().__init__()
-        self.make, self.most, self.older = make, most, {}
+        self.make, self.most, self.longest, self.older = make, most, longest, {}
 
-    def __missing__(self, key):
+    def __missing__(self, key: str):
+        if len(key) > self.longest:
+            return self.make(key)
         value = self.older.get(key)
         if value is None:
             value = self.make(key)

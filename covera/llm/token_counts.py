@@ -72,11 +72,12 @@ class PrefixTrie:
         self.best, self.tokens = array("d", [0.0]), array("q", [0])  # best segmentation of each node's prefix
 
     def count(self, word: str) -> int:
-        """Tokens of a pre-token; adds the prefixes that the trie does not hold yet."""
+        """Tokens of a word after a blank; adds the prefixes that the trie does not hold yet."""
         if len(word) > _LONGEST_KEPT:
-            return self.count_alone(word)
+            return self.count_alone(BLANK + word.replace(" ", BLANK))
         if word[-1:] in self.apart and word[-2:-1].isalpha():
             return self.counts[word[:-1]] + 1
+        word = BLANK + word.replace(" ", BLANK)
         if len(self.best) > _MOST_NODES:
             self.start()
         child, nodes = self.child, [0]
@@ -129,10 +130,7 @@ def _trie(scores: tuple[tuple[str, float], ...]) -> PrefixTrie:
 def count_tokens(text: str | None, trie: PrefixTrie) -> int:
     if not text:
         return 0
-    first, *rest = _CUT.split(text)
-    words = [BLANK + first.replace(" ", BLANK)]
-    words += [BLANK + w.replace(" ", BLANK) if " " in w else BLANK + w for w in rest]
-    return sum([trie.counts[w] if len(w) <= _LONGEST_KEPT else trie.count(w) for w in words])
+    return sum(map(trie.counts.__getitem__, _CUT.split(text)))
 
 
 def token_counts(docs: DataFrame, scores: dict[str, float]) -> DataFrame:

@@ -58,8 +58,7 @@ class WordEncoder:
         return np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, self.dtype).tobytes()
 
     def encode(self, text: str) -> bytes:
-        return b"".join([self.chunks[c] if len(c) <= 200 else self.encode_chunk(c)
-                         for c in text.replace("\n", " ").split(" ")])
+        return b"".join(map(self.chunks.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=1)

@@ -23,7 +23,6 @@ from covera.llm.tables import Recent, batch, text_slices
 from covera.sources.tables import read_table
 
 _WORD = re.compile(r"[^\W_]+")
-_LONGEST = 40  # characters of a word that count for its n-grams' number; longer runs are no words
 DIMENSIONS = 8
 _SCORED = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("score", pa.float64()),
                      ("predicted", pa.int32())])
@@ -49,7 +48,7 @@ class SubwordModel:
 
     def score(self, text: str | None) -> float:
         words = set(_WORD.findall(text.lower())) if text else ()
-        worst = max([self.words[w] if len(w) <= _LONGEST else self.logit(w) for w in words], default=0.0)
+        worst = max(map(self.words.__getitem__, words), default=0.0)
         return float(1 / (1 + np.exp(-(worst + self.bias))))
 
 
