@@ -25,8 +25,8 @@ from covera.sources.tables import read_table
 
 _CUT = re.compile(r"(?<=\S) ")
 _NONE = 1 << 62
-_MARKS = string.punctuation.replace("'", "")  # after a letter, a run of these is one pre-token
-_LATIN_END = "\u0250"  # letters before it are letters in every version of Unicode
+MARKS = string.punctuation.replace("'", "")  # after a letter, a run of these is one pre-token
+LATIN_END = "\u0250"  # letters before it are letters in every version of Unicode
 #: Words, and pre-tokens, whose ids a worker keeps per generation.
 _MOST_WORDS = 400_000
 _CODED = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
@@ -74,7 +74,7 @@ def merge_pairs(ids: list[int], ranks: dict[tuple[int, int], int], merged: list[
     return [x for x in ids if x >= 0]
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The printable letters that byte-level vocabularies write for bytes."""
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = [b for b in range(256) if b not in shown]
@@ -97,7 +97,7 @@ class ByteCodec:
         self.special = {t["content"]: t["id"] for t in model["added_tokens"]}
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.pre = pre_tokenizers.ByteLevel(add_prefix_space=False)  # splits and spells bytes as the vocabulary does
-        self.letters = letters = _byte_letters()
+        self.letters = letters = byte_letters()
         self.first = [self.vocab[c] for c, _ in sorted(letters.items(), key=lambda x: x[1])]  # ids of single bytes
         self.bytes = [b""] * (1 + max([*self.vocab.values(), *self.special.values()]))
         for token, i in self.vocab.items():
@@ -111,8 +111,8 @@ class ByteCodec:
 
     def encode_word(self, word: str) -> bytes:
         """Ids of a text in which no blank follows a non-blank."""
-        body = word.rstrip(_MARKS)
-        if word[:1] == " " and body[1:].isalpha() and max(body) < _LATIN_END:  # a blank with its word, and the rest
+        body = word.rstrip(MARKS)
+        if word[:1] == " " and body[1:].isalpha() and max(body) < LATIN_END:  # a blank with its word, and the rest
             parts = [body, word[len(body):]] if len(body) < len(word) else [body]
         else:
             parts = [bytes([self.letters[c] for c in p]).decode() for p, _ in self.pre.pre_tokenize_str(word)]

@@ -10,6 +10,7 @@ second file per shard says where each document starts.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from functools import lru_cache
 
@@ -19,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from covera.llm.byte_pairs import byte_letters
 from covera.llm.files import attempt_file, open_input, open_output
 from covera.llm.tables import Recent, batch, read_text, text_slices, written
 from covera.session import fresh_path
@@ -33,11 +35,18 @@ _READ = pa.schema([("doc_id", pa.int64()), ("shard_start", pa.int64()), ("n_toke
                    ("ids_crc32", pa.int64())])
 
 
+_LETTERS, _NUMBERS, _BLANKS = "a-zªµºß-öø-ſ", "0-9²³¹¼-¾", r"\t-\r \x85\xa0"
+#: The tokenizer's own split into contractions, words, single digits and runs of marks, for Latin text.
+_PIECES = re.compile(f"'(?:[stmd]|re|ve|ll)|[{_LETTERS}]+|[{_NUMBERS}]|[^{_BLANKS}{_LETTERS}{_NUMBERS}]+")
+#: Other scripts, special tokens and the one letter whose lower case is a pair go through the library.
+_UNUSUAL = re.compile(r"[^\x00-\u017f]|<\||İ")
+
+
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops blanks and lower-cases.
+    """Encodes texts with a byte-level tokenizer that drops blanks and lower-cases.
 
-    Such a tokenizer treats blank-separated chunks one by one, so chunks met
-    before need no second encoding.
+    Its pieces do not depend on their surroundings, so a piece met before
+    needs no second encoding.
     """
 
     def __init__(self, definition: str):
@@ -47,18 +56,17 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.chunks = Recent(self.encode_chunk, 200_000)
+        self.letters = {b: c for c, b in byte_letters().items()}
+        self.pieces = Recent(self.encode_piece, 600_000)
 
-    def encode_chunk(self, chunk: str) -> bytes:
-        if chunk.isascii() and "<" not in chunk:  # "<" may begin a special token
-            if (lower := chunk.lower()) != chunk:
-                return self.chunks[lower]
-            if len(chunk) > 1 and chunk[-1] in ".," and "a" <= chunk[-2] <= "z":  # always a token border
-                return self.chunks[chunk[:-1]] + self.chunks[chunk[-1]]
-        return np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, self.dtype).tobytes()
+    def encode_piece(self, piece: str) -> bytes:
+        spelled = piece if piece.isalpha() and piece.isascii() else "".join([self.letters[b] for b in piece.encode()])
+        return np.array([t.id for t in self.tokenizer.model.tokenize(spelled)], self.dtype).tobytes()
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.chunks.__getitem__, text.replace("\n", " ").split(" ")))
+        if _UNUSUAL.search(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+        return b"".join(map(self.pieces.__getitem__, _PIECES.findall(text.lower())))
 
 
 @lru_cache(maxsize=1)
