@@ -5,6 +5,7 @@ from __future__ import annotations
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from covera.session import fresh_path
 
@@ -29,6 +30,20 @@ def batch(columns: dict[str, list | pa.Array], schema: pa.Schema) -> pa.RecordBa
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+def probable_matches(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """Rows of ``rows`` whose ``key`` may occur in the column of the same name of ``wanted``.
+
+    A Bloom filter of at most 2**17 longs is broadcast whatever the size of
+    ``wanted``, so wide rows are left out before they are shuffled to an exact
+    join.  No match is lost; a full filter only lets more rows through.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(1 << 17)).alias("_slot")
+    bit = F.expr(f"shiftleft(1L, cast(pmod(xxhash64({key}, 1), 64) as int))")
+    bits = wanted.select(slot, bit.alias("_bit")).groupBy("_slot").agg(F.bit_or("_bit").alias("_bits"))
+    return (rows.withColumn("_slot", slot).join(F.broadcast(bits), "_slot")
+            .where(F.col("_bits").bitwiseAND(bit) != 0).drop("_slot", "_bits"))
+
+
 def text_slices(rows: pa.RecordBatch, column: str, limit: int = 8 << 20):
     """Cut a batch into slices of about ``limit`` text bytes (one row at least).
 
