@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import string
 from functools import lru_cache
 
 import numpy as np
@@ -33,6 +34,7 @@ weeks month months year years cent cents dollar dollars euro euros percent degre
 """.split())
 _NUMBER = re.compile(r"[$€£]?\d[\d.,:/]*(%?)([a-z]*)$")
 _EDGE = re.compile(r"^[^\w$€£]+|[^\w%]+$")
+_STOPS = frozenset(".!?:")
 _NAME, _END = 1, 2  # flags in the low bits of a token: written like a name; ends a sentence
 _WINDOWS = pa.schema([("id", pa.int64()), ("place", pa.int64()), ("hash", pa.int64()), ("slots", pa.list_(pa.string()))])
 _DDL = "id long, place long, hash long, slots array<string>"
@@ -47,6 +49,11 @@ _SLOTS = {kind: _code(f"<{kind}>") | 4 for kind in ("number", "name", "unit", "n
 
 def token(chunk: str) -> int:
     """Code of one blank-separated chunk; 0 for bare punctuation.  Bit 2 marks placeholders."""
+    front = chunk.rstrip(string.punctuation)
+    word = front.lstrip(string.punctuation)
+    if word.isalpha() and (lower := word.lower()) not in UNITS:  # most chunks
+        end = 0 if _STOPS.isdisjoint(chunk[len(front):]) else _END
+        return _code(lower) | end | (_NAME if len(word) > 1 and word.istitle() else 0)
     word = _EDGE.sub("", chunk)
     end = _END if re.search(r"[.!?:]\W*$", chunk) else 0
     lower = word.lower()
@@ -56,14 +63,14 @@ def token(chunk: str) -> int:
         return _SLOTS["number-unit" if number[1] or number[2] in UNITS else "number"] | end
     if lower in UNITS:
         return _SLOTS["unit"] | end
-    return _code(lower) | end | (_NAME if len(word) > 1 and word[0].isupper() and word[1:].islower() else 0)
+    return _code(lower) | end | (_NAME if len(word) > 1 and word.istitle() else 0)
 
 
 class Templates:
     """Window hashes of texts; remembers the codes of chunks met lately."""
 
     def __init__(self):
-        self.tokens = Recent(token, 200_000)
+        self.tokens = Recent(token, 600_000)
 
     def windows(self, text: str, width: int) -> tuple[np.ndarray, np.ndarray, list[str], np.ndarray]:
         """Window hashes, slot flag per token, chunks, and the chunk of each token."""

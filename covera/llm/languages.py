@@ -30,25 +30,23 @@ _FOUND = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("lang_pre
 
 def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Distinct n-grams of a whole text, packed into integers, with their counts."""
-    found, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    for at in range(0, len(text), _CHUNK):
-        # Three characters of overlap keep the n-grams across a cut; they end in the new part only once.
-        part = text[max(0, at - 2):at + _CHUNK].lower()
-        code = np.frombuffer(f" {part} ".encode("utf-32-le", "replace"), np.uint32)
-        code = np.where(_LETTER[code], code, 0).astype(np.uint64)
-        skip = 2 if at else 0
-        one, two = code[2:], code[1:-1]
-        pair = two << _BITS | one
-        triple = code[:-2] << _BITS << _BITS | pair
-        inner = two > 0
-        grams = np.concatenate((one[skip:][one[skip:] > 0], code[1:2][code[1:2] > 0] if not at else one[:0],
-                                pair[skip:][(inner | (one > 0))[skip:]], triple[skip:][inner[skip:]]))
-        new, n = np.unique(grams, return_counts=True)
-        if at:
-            new, where = np.unique(np.concatenate((found, new)), return_inverse=True)
-            n = np.bincount(where, np.concatenate((counts, n))).astype(np.int64)
-        found, counts = new, n
-    return found, counts
+    found, at = [], 0
+    while at < len(text):
+        stop = min(at + _CHUNK, len(text))
+        while stop < len(text) and text[stop - 1].isalpha():  # long texts are cut between words
+            stop += 1
+        code = np.frombuffer(f" {text[at:stop].lower()} ".encode("utf-32-le", "replace"), np.uint32)
+        code = np.where(_LETTER[code], code, 1).astype(np.uint64)  # 1 is the end of a word
+        letter = code > 1
+        pair = code[:-1] << _BITS | code[1:]
+        triple = code[:-2] << _BITS << _BITS | pair[1:]
+        found.append(np.unique(np.concatenate((code[letter], pair[letter[:-1] | letter[1:]], triple[letter[1:-1]])),
+                               return_counts=True))
+        at = stop
+    if len(found) == 1:
+        return found[0]
+    grams, where = np.unique(np.concatenate([g for g, _ in found] or [np.zeros(0, np.uint64)]), return_inverse=True)
+    return grams, np.bincount(where, np.concatenate([n for _, n in found] or [[]])).astype(np.int64)
 
 
 def ranked(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
