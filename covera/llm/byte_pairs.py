@@ -13,14 +13,13 @@ import os
 import re
 import string
 from array import array
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covera.llm.tables import Recent, batch, read_text, text_slices
+from covera.llm.tables import Recent, batch, per_worker, read_text, text_slices
 from covera.sources.tables import read_table
 
 _CUT = re.compile(r"(?<=\S) ")
@@ -138,11 +137,6 @@ class ByteCodec:
         return b"".join([table[i] for i in np.frombuffer(ids, np.int32).tolist()]).decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=1)
-def _codec(definition: str) -> ByteCodec:
-    return ByteCodec(definition)
-
-
 def encode_decode(docs: DataFrame, definition: str) -> DataFrame:
     """doc_id, ids and the text decoded from them, for every row of ``docs``.
 
@@ -153,7 +147,7 @@ def encode_decode(docs: DataFrame, definition: str) -> DataFrame:
     shipped = docs.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches):
-        codec = _codec(shipped.value)
+        codec = per_worker(ByteCodec, shipped.value)
         for rows in batches:
             for part in text_slices(rows, "text"):
                 ids = [codec.encode(t or "") for t in part.column("text").to_pylist()]

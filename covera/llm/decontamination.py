@@ -12,7 +12,6 @@ from __future__ import annotations
 import hashlib
 import re
 import string
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covera.llm.shingles import shingle_hashes
-from covera.llm.tables import Recent, batch, text_slices, written
+from covera.llm.tables import Recent, batch, per_worker, text_slices, written
 from covera.sources.tables import read_table
 
 WINDOW = 8
@@ -87,11 +86,6 @@ class Templates:
         return shingle_hashes(codes, width), (codes & np.uint64(4)) > 0, chunks, at
 
 
-@lru_cache(maxsize=1)
-def _templates() -> Templates:
-    return Templates()
-
-
 def template_windows(rows: DataFrame, width: int, wanted=None) -> DataFrame:
     """Windows (id, place, hash, slots) of ``rows`` (id, text); texts shorter than ``width`` tokens are one window.
 
@@ -100,7 +94,7 @@ def template_windows(rows: DataFrame, width: int, wanted=None) -> DataFrame:
     are left out.
     """
     def run(batches):
-        templates = _templates()
+        templates = per_worker(Templates)
         hashes = wanted.value if wanted else None
         for b in batches:
             for part in text_slices(b, "text"):

@@ -8,7 +8,6 @@ is not reported as the GPL as well.  Three base phrases are always counted.
 
 from __future__ import annotations
 
-from functools import lru_cache
 
 import ahocorasick
 import pyarrow as pa
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covera.llm.license_rules import build_rules
-from covera.llm.tables import batch, text_slices
+from covera.llm.tables import batch, per_worker, text_slices
 from covera.sources.tables import read_table
 
 #: Phrases that are reported wherever their words stand side by side.
@@ -73,11 +72,6 @@ class Scanner:
         return kept
 
 
-@lru_cache(maxsize=1)
-def _scanner() -> Scanner:
-    return Scanner()
-
-
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """Licence labels, base phrase counts and positions per row of ``docs`` (doc_id, text).
 
@@ -86,7 +80,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     columns are ignored.
     """
     def run(batches):
-        scanner = _scanner()
+        scanner = per_worker(Scanner)
         for rows in batches:
             for part in text_slices(rows, "text"):
                 found = [scanner.scan(t or "") for t in part.column("text").to_pylist()]

@@ -30,6 +30,22 @@ def batch(columns: dict[str, list | pa.Array], schema: pa.Schema) -> pa.RecordBa
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+_held: dict = {}
+
+
+def per_worker(make, *args):
+    """What ``make(*args)`` builds, kept until this Python worker needs something else.
+
+    Workers outlive tasks and jobs; holding one encoder or model at a time
+    keeps a job of several stages from adding up their caches.
+    """
+    key = (make, args)
+    if key not in _held:
+        _held.clear()
+        _held[key] = make(*args)
+    return _held[key]
+
+
 def probable_matches(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """Rows of ``rows`` whose ``key`` may occur in the column of the same name of ``wanted``.
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from functools import lru_cache
 from math import inf
 
 import numpy as np
@@ -19,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covera.llm.tables import Recent, batch, text_slices
+from covera.llm.tables import Recent, batch, per_worker, text_slices
 from covera.sources.tables import read_table
 
 BLANK = "▁"
@@ -122,7 +121,6 @@ class PrefixTrie:
         tokens.append(fewest)
 
 
-@lru_cache(maxsize=1)
 def _trie(scores: tuple[tuple[str, float], ...]) -> PrefixTrie:
     return PrefixTrie(dict(scores))
 
@@ -142,7 +140,7 @@ def token_counts(docs: DataFrame, scores: dict[str, float]) -> DataFrame:
     shipped = docs.sparkSession.sparkContext.broadcast(tuple(scores.items()))
 
     def run(batches):
-        trie = _trie(shipped.value)
+        trie = per_worker(_trie, shipped.value)
         for rows in batches:
             for part in text_slices(rows, "text"):
                 yield batch({"doc_id": part.column("doc_id"),

@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 
 from covera.llm.byte_pairs import byte_letters
 from covera.llm.files import attempt_file, open_input, open_output
-from covera.llm.tables import Recent, batch, read_text, text_slices, written
+from covera.llm.tables import Recent, batch, per_worker, read_text, text_slices, written
 from covera.session import fresh_path
 from covera.sources.tables import read_table
 
@@ -69,11 +68,6 @@ class WordEncoder:
         return b"".join(map(self.pieces.__getitem__, _PIECES.findall(text.lower())))
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> WordEncoder:
-    return WordEncoder(definition)
-
-
 class SequenceWriter:
     """Cuts a stream of ids into sequences and writes full batches as they fill."""
 
@@ -152,7 +146,7 @@ def write_token_files(docs: DataFrame, definition: str, end_id: int, length: int
     folder, shipped = fresh_path(spark, "token-files"), spark.sparkContext.broadcast(definition)
 
     def run(batches):
-        encoder = _encoder(shipped.value)
+        encoder = per_worker(WordEncoder, shipped.value)
         end, shard = np.array([end_id], encoder.dtype).tobytes(), TaskContext.get().partitionId()
         writer, places = None, []
         for rows in batches:

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import re
 from array import array
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covera.llm.samples import held_out, labelled_sample
-from covera.llm.tables import Recent, batch, text_slices
+from covera.llm.tables import Recent, batch, per_worker, text_slices
 from covera.sources.tables import read_table
 
 _WORD = re.compile(r"[^\W_]+")
@@ -150,7 +149,6 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 4000,
     return train([r["text"] for r in rows], [r["toxic"] for r in rows])
 
 
-@lru_cache(maxsize=1)
 def _model(weights: tuple[tuple[str, float], ...], bias: float) -> SubwordModel:
     return SubwordModel(dict(weights), bias)
 
@@ -164,7 +162,7 @@ def score_toxicity(docs: DataFrame, weights: dict[str, float], bias: float) -> D
     shipped = docs.sparkSession.sparkContext.broadcast(tuple(weights.items()))
 
     def run(batches):
-        model = _model(shipped.value, bias)
+        model = per_worker(_model, shipped.value, bias)
         for rows in batches:
             for part in text_slices(rows, "text"):
                 scores = [model.score(t) for t in part.column("text").to_pylist()]
@@ -180,7 +178,7 @@ def without_toxic(docs: DataFrame, weights: dict[str, float], bias: float) -> Da
     shipped = docs.sparkSession.sparkContext.broadcast(tuple(weights.items()))
 
     def run(batches):
-        model = _model(shipped.value, bias)
+        model = per_worker(_model, shipped.value, bias)
         for rows in batches:
             yield rows.filter(pa.array([model.score(t) < 0.5 for t in rows.column("text").to_pylist()], pa.bool_()))
 
