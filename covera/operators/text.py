@@ -23,7 +23,7 @@ def clean_text(c) -> Column:
     """Strip a leading RT, @handles, links and non-letters; lower-case; keep
     words of 3+ letters joined by single spaces."""
     t = F.regexp_replace(_c(c), r"(?i)^\s*RT\b", " ")
-    t = F.regexp_replace(t, r"@[A-Za-z0-9_]+", " ")
+    t = F.regexp_replace(t, r"@[A-Za-z0-9_]+", "")
     t = F.regexp_replace(t, r"https?://\S*", " ")
     t = F.lower(F.regexp_replace(t, r"[^A-Za-z]", " "))
     words = F.filter(F.split(F.trim(t), r"\s+"), lambda w: F.length(w) >= 3)
@@ -135,7 +135,7 @@ def polar_words(tokens, lexicon: Mapping[str, float]) -> Column:
                        lambda t: F.struct((-t["v"]).alias("k"), t["i"].alias("i"), t["w"].alias("w")))
     neutral = F.filter(tagged, lambda t: t["v"].isNull())
     return F.struct(F.array_min(negs)["w"].alias("most_negative"),
-                    F.element_at(neutral, 1)["w"].alias("neutral"),
+                    F.get(neutral, 0)["w"].alias("neutral"),
                     F.array_min(poss)["w"].alias("most_positive"))
 
 

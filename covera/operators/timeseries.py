@@ -85,18 +85,24 @@ def acf(series: DataFrame, key: str, month: str, value: str, nlags: int = 20) ->
 # --------------------------------------------------------------------------
 
 def ols(y: np.ndarray, X: np.ndarray):
-    """Least squares: (coef, rss, se) or None when singular."""
+    """Least squares: (coef, rss, se) or None when singular.
+
+    Columns are scaled to unit length first, so neither the rank nor the
+    solution depends on the unit in which the series is measured.
+    """
     if X.shape[0] <= X.shape[1]:
         return None
-    xtx = X.T @ X
-    if np.linalg.matrix_rank(xtx) < X.shape[1]:
+    length = np.linalg.norm(X, axis=0)
+    if not length.all():
+        return None
+    u, s, vt = np.linalg.svd(X / length, full_matrices=False)
+    if s[-1] <= s[0] * max(X.shape) * np.finfo(float).eps:
         return None
-    coef = np.linalg.solve(xtx, X.T @ y)
+    coef = vt.T @ (u.T @ y / s) / length
     resid = y - X @ coef
     rss = float(resid @ resid)
     dof = X.shape[0] - X.shape[1]
-    cov = rss / dof * np.linalg.inv(xtx)
-    return coef, rss, np.sqrt(np.maximum(np.diag(cov), 0.0))
+    return coef, rss, np.sqrt(rss / dof * ((vt.T / s) ** 2).sum(axis=1)) / length
 
 
 def _norm_cdf(x: float) -> float:

@@ -26,7 +26,8 @@ def impute_life_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
     mean_age = lives.agg(F.avg("entry_age").alias("_age"))
     median_bmi = profile.quantiles(lives, "bmi", [0.5], names=["_bmi"])
     modal = profile.mode(lives, "smoking", name="_smk")
-    fills = mean_age.crossJoin(median_bmi).crossJoin(modal)
+    # Left joins: a column without any value has no median or mode, and its gaps stay.
+    fills = mean_age.join(median_bmi, F.lit(True), "left").join(modal, F.lit(True), "left")
     return lives.crossJoin(F.broadcast(fills)).select(
         "policy_id", "life_no",
         F.coalesce("entry_age", "_age").alias("entry_age"),

@@ -127,9 +127,10 @@ def extract_review_pages_job(spark: SparkSession, base_dir: str) -> DataFrame:
     article = F.coalesce(F.nullif(F.regexp_extract(body, r"(?is)<article\b[^>]*>(.*?)</article\s*>", 1),
                                   F.lit("")), body)
     heading = text.tag_text(F.regexp_extract(article, r"(?is)<h1\b[^>]*>(.*?)</h1\s*>", 1))
-    paras = F.filter(F.transform(F.split(article, r"(?i)<p\b[^>]*>"), lambda s: text.tag_text(
+    # What precedes the first <p> is no paragraph.
+    parts = F.filter(F.split(article, r"(?i)<p\b[^>]*>"), lambda s, i: i > 0)
+    paras = F.filter(F.transform(parts, lambda s: text.tag_text(
         F.regexp_replace(s, r"(?is)<h1\b.*?</h1\s*>", " "))), lambda s: s != "")
-    paras = F.slice(paras, 2, 1_000_000)
     location = F.regexp_extract(body, r"""(?is)class\s*=\s*["'][^"']*location[^"']*["'][^>]*>(.*?)<""", 1)
     date = F.regexp_extract(body, r"""(?is)<time\b[^>]*>(.*?)</time""", 1)
     out = pages.select("page_id", "url", F.nullif(heading, F.lit("")).alias("heading"),

@@ -5,7 +5,7 @@ fb AS (SELECT DISTINCT ON (feedback_id) * FROM feedback),
 cl AS (SELECT feedback_id,
   array_to_string(list_filter(string_split_regex(trim(lower(
     regexp_replace(regexp_replace(regexp_replace(regexp_replace(text, '^\s*[Rr][Tt]\b', ' '),
-      '@[A-Za-z0-9_]+', ' ', 'g'), 'https?://\S*', ' ', 'g'), '[^A-Za-z]', ' ', 'g'))), '\s+'),
+      '@[A-Za-z0-9_]+', '', 'g'), 'https?://\S*', ' ', 'g'), '[^A-Za-z]', ' ', 'g'))), '\s+'),
     lambda w: length(w) >= 3), ' ') AS clean_text
   FROM fb WHERE text IS NOT NULL)
 """

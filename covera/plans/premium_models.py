@@ -135,9 +135,9 @@ def premium_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def regression_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    model, x, k = premium_fit(spark, base_dir)
-    scored = model.transform(x.where("in_test"))
-    return evaluate.regression_metrics(scored, "y", "f", k)
+    model, x, _ = premium_fit(spark, base_dir)
+    inputs = len(model.stages[0].getInputCols())
+    return evaluate.regression_metrics(model.transform(x.where("in_test")), "y", "f", inputs)
 
 
 def svr_fit_job(spark: SparkSession, base_dir: str, epsilon: float = 0.1, c: float = 1.0,

@@ -182,27 +182,27 @@ def _training_folds(spark, base_dir, repeats=(0,), k: int = 10):
     x, feats = encoded_life(spark, base_dir)
     mart = lapse_life_mart(Book(spark, base_dir)).select("policy_id", "lapsed")
     folds = sample.folds(mart, "policy_id", "lapsed", k, repeats).select("policy_id", "repeat", "strat_fold")
-    train = x.where(~F.col("plain_test"))
-    return train, folds, feats
+    numbers = folds.groupBy("policy_id").agg(*[
+        F.max(F.when(F.col("repeat") == r, F.col("strat_fold"))).alias(f"fold_{r}") for r in repeats])
+    # Fold numbers stay on the cached rows: every fit only filters.
+    return x.where(~F.col("plain_test")).join(numbers, "policy_id").persist(), feats
 
 
-def _fold_auc(estimator, train: DataFrame, folds: DataFrame, repeat: int, fold: int,
+def _fold_auc(estimator, train: DataFrame, repeat: int, fold: int,
               score=lambda d: models.positive_probability(d, name="_p")) -> float | None:
-    f = folds.where((F.col("repeat") == repeat) & (F.col("strat_fold") == fold)).select("policy_id")
-    fit_rows = train.join(f, "policy_id", "left_anti")
-    test_rows = train.join(f, "policy_id", "left_semi")
-    model = estimator.fit(fit_rows)
-    scored = score(model.transform(test_rows))
-    row = evaluate.auc_value(scored, "lapsed", "_p").collect()[0]
-    return row["auc"]
+    held_out = F.col(f"fold_{repeat}") == fold
+    model = estimator.fit(train.where(~held_out))
+    scored = score(model.transform(train.where(held_out))).withColumn("_fold", F.lit(fold))
+    row = evaluate.grouped_auc(scored, "_fold", "lapsed", "_p").first()
+    return row["auc"] if row else None
 
 
 def cross_validate_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    train, folds, _ = _training_folds(spark, base_dir)
+    train, _ = _training_folds(spark, base_dir)
     n = train.count()
     est = _logistic(1.0, max(1, int(n * 0.9)))
     with ThreadPoolExecutor(4) as pool:
-        aucs = list(pool.map(lambda f: _fold_auc(est, train, folds, 0, f), range(10)))
+        aucs = list(pool.map(lambda f: _fold_auc(est, train, 0, f), range(10)))
     vals = [a for a in aucs if a is not None]
     mean = sum(vals) / len(vals) if vals else None
     std = (math.sqrt(sum((a - mean) ** 2 for a in vals) / (len(vals) - 1)) if len(vals) > 1 else None)
@@ -214,11 +214,11 @@ GRID_C = [10.0 ** e for e in range(-3, 7)]
 
 
 def grid_search_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    train, folds, _ = _training_folds(spark, base_dir, repeats=(0, 1, 2))
+    train, _ = _training_folds(spark, base_dir, repeats=(0, 1, 2))
     n = train.count()
     tasks = [(c, r, f) for c in GRID_C for r in range(3) for f in range(10)]
     with ThreadPoolExecutor(8) as pool:
-        aucs = list(pool.map(lambda t: _fold_auc(_logistic(t[0], max(1, int(n * 0.9))), train, folds,
+        aucs = list(pool.map(lambda t: _fold_auc(_logistic(t[0], max(1, int(n * 0.9))), train,
                                                  t[1], t[2]), tasks))
     rows = []
     for c in GRID_C:
@@ -320,7 +320,7 @@ def random_search_job(spark: SparkSession, base_dir: str, n_configs: int = 20, k
         (i, trees, depth, leaf), fold = task
         rf = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=trees,
                                     maxDepth=depth, minInstancesPerNode=leaf, seed=42)
-        return _fold_auc(rf, train, folds, 0, fold)
+        return _fold_auc(rf, train, 0, fold)
 
     tasks = [(cfg, f) for cfg in configs for f in range(k)]
     with ThreadPoolExecutor(8) as pool:

@@ -37,9 +37,6 @@ def kmeans_elbow_job(spark: SparkSession, base_dir: str, max_k: int = 10, starts
     for k in range(2, max_k + 1):
         cost, _ = cluster.best_kmeans(x, k, range(starts))
         rows.append((k, float(cost)))
-    for i in range(1, len(rows)):
-        rows[i] = (rows[i][0], min(rows[i][1], rows[i - 1][1]) if rows[i][1] > rows[i - 1][1] * (1 + 1e-9)
-                   else rows[i][1])
     return spark.createDataFrame(rows, "k int, inertia double")
 
 
