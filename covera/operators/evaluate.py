@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 
 def running_sum(df: DataFrame, order: str, cols: Sequence[str], descending: bool = False,
-                ranges: int = 64, suffix: str = "_before") -> DataFrame:
-    """Add ``<col>_before``: the sum of ``col`` over rows strictly earlier.
+                ranges: int = 64, suffix: str = "_before", by: Sequence[str] = ()) -> DataFrame:
+    """Add ``<col>_before``: the sum of ``col`` over rows strictly earlier (within ``by``).
 
-    ``order`` must be distinct per row (pre-aggregate ties first).
+    ``order`` must be distinct per row of a group (pre-aggregate ties first).
     """
     key = -F.col(order) if descending else F.col(order)
     x = df.withColumn("_o", key.cast("double"))
@@ -25,14 +25,14 @@ def running_sum(df: DataFrame, order: str, cols: Sequence[str], descending: bool
     cuts = x.agg(F.percentile_approx("_o", probs, 10000).alias("_cuts"))
     x = x.crossJoin(F.broadcast(cuts)).withColumn(
         "_b", F.size(F.filter("_cuts", lambda q: q < F.col("_o")))).drop("_cuts")
-    w = Window.partitionBy("_b").orderBy("_o").rowsBetween(Window.unboundedPreceding, -1)
+    w = Window.partitionBy(*by, "_b").orderBy("_o").rowsBetween(Window.unboundedPreceding, -1)
     for c in cols:
         x = x.withColumn(f"_in_{c}", F.coalesce(F.sum(c).over(w), F.lit(0)))
-    totals = x.groupBy("_b").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
-    ow = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_b", *[F.coalesce(F.sum(f"_t_{c}").over(ow), F.lit(0)).alias(f"_off_{c}")
-                                    for c in cols])
-    x = x.join(F.broadcast(offsets), "_b")
+    totals = x.groupBy(*by, "_b").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
+    ow = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*by, "_b", *[F.coalesce(F.sum(f"_t_{c}").over(ow), F.lit(0)).alias(f"_off_{c}")
+                                         for c in cols])
+    x = x.join(offsets if by else F.broadcast(offsets), [*by, "_b"])
     for c in cols:
         x = x.withColumn(f"{c}{suffix}", F.col(f"_off_{c}") + F.col(f"_in_{c}"))
     return x.drop("_o", "_b", *[f"_in_{c}" for c in cols], *[f"_off_{c}" for c in cols])
@@ -78,15 +78,14 @@ def auc_value(df: DataFrame, label: str, score: str) -> DataFrame:
 
 
 def grouped_auc(df: DataFrame, group: str, label: str, score: str) -> DataFrame:
-    """AUC per group (for folds); groups are small enough for a window each."""
+    """``(group, auc)``: exact AUC per group; null if a group lacks a class."""
     counts = df.groupBy(group, score).agg(
         F.count_if(F.col(label) == 1).cast("double").alias("_pos"),
         F.count_if(F.col(label) != 1).cast("double").alias("_neg"))
-    w = Window.partitionBy(group).orderBy(F.desc(score)).rowsBetween(Window.unboundedPreceding, -1)
-    cum = counts.withColumn("_pb", F.coalesce(F.sum("_pos").over(w), F.lit(0.0)))
+    cum = running_sum(counts, score, ["_pos"], descending=True, by=[group])
     return cum.groupBy(group).agg(
         F.when((F.sum("_pos") > 0) & (F.sum("_neg") > 0),
-               F.sum(F.col("_neg") * (F.col("_pb") + F.col("_pos") / 2))
+               F.sum(F.col("_neg") * (F.col("_pos_before") + F.col("_pos") / 2))
                / (F.sum("_pos") * F.sum("_neg"))).alias("auc"))
 
 

@@ -80,6 +80,20 @@ def save_and_reload(model: PipelineModel, path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def packed(df: DataFrame, rows_per_partition: int = 50_000) -> DataFrame:
+    """Cached copy of ``df`` in as many partitions as its rows need.
+
+    Iterative fits start one task per partition and step; on a table that a
+    shuffle left in many small partitions the scheduling outweighs the work.
+    """
+    wide = df.cache()
+    parts = max(1, -(-wide.count() // rows_per_partition))
+    out = wide.coalesce(parts).cache()
+    out.count()
+    wide.unpersist()
+    return out
+
+
 def pipeline(stages) -> Pipeline:
     return Pipeline(stages=list(stages))
 

@@ -9,9 +9,9 @@ Spark job and the pool only overlaps their scheduling.
 
 from __future__ import annotations
 
-import math
 import random
 import re
+import statistics
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -24,7 +24,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covera.operators import encode, evaluate, models, sample
+from covera.operators import encode, evaluate, logistic, models, sample
 from covera.plans.marts import Book, lapse_general_mart, lapse_life_mart, propensity_mart
 from covera.session import table_path
 
@@ -141,7 +141,7 @@ def encoded_life(spark: SparkSession, base_dir: str):
     dropped), entry age filled by the training mean and min-max scaled on
     training rows, and q1..q4.
     """
-    mart = lapse_life_mart(Book(spark, base_dir)).cache()
+    mart = models.packed(lapse_life_mart(Book(spark, base_dir)))
     split = sample.holdout(mart.select("policy_id", "lapsed"), "policy_id", "lapsed")
     mart = mart.join(split.select("policy_id", "plain_test"), "policy_id")
     levels = {c: encode.fit_levels(mart, c)[1:] for c in ("product", "bmi_band")}
@@ -178,35 +178,51 @@ def logistic_regression_fit_job(spark: SparkSession, base_dir: str, c: float = 1
     return spark.createDataFrame(rows, "term string, coef double")
 
 
-def _training_folds(spark, base_dir, repeats=(0,), k: int = 10):
-    x, feats = encoded_life(spark, base_dir)
-    mart = lapse_life_mart(Book(spark, base_dir)).select("policy_id", "lapsed")
-    folds = sample.folds(mart, "policy_id", "lapsed", k, repeats).select("policy_id", "repeat", "strat_fold")
-    train = x.where(~F.col("plain_test"))
-    return train, folds, feats
+def with_strat_folds(rows: DataFrame, k: int, repeats=(0,)) -> DataFrame:
+    """Training rows with a column ``fold_<repeat>`` per repeat, cached for many fits.
+
+    Folds are dealt over all rows, so they agree with the fold assignment of the mart.
+    """
+    folds = sample.folds(rows.select("policy_id", "lapsed"), "policy_id", "lapsed", k, repeats)
+    wide = folds.groupBy("policy_id").agg(
+        *[F.max(F.when(F.col("repeat") == r, F.col("strat_fold"))).alias(f"fold_{r}") for r in repeats])
+    return models.packed(rows.where(~F.col("plain_test")).join(wide, "policy_id"))
+
+
+def fold_aucs(train: DataFrame, tasks, threads: int = 8) -> list[float | None]:
+    """Held-out AUC of each ``(estimator, repeat, fold)``; null if the fold or the rest lacks a class.
+
+    The exact curve is used (no bins), so ties count one half.
+    """
+    repeats = sorted({r for _, r, _ in tasks})
+    whole = {r["label"] for r in train.select("label").distinct().collect()}
+    classes = {(r, row["fold"]): row["n"] for r in repeats for row in
+               train.groupBy(F.col(f"fold_{r}").alias("fold")).agg(F.countDistinct("label").alias("n")).collect()}
+    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="probability", numBins=0)
 
+    def run(task):
+        estimator, repeat, fold = task
+        if len(whole) < 2 or classes.get((repeat, fold), 0) < 2:
+            return None
+        held = F.col(f"fold_{repeat}") == fold
+        return auc.evaluate(estimator.fit(train.where(~held)).transform(train.where(held)))
+
+    with ThreadPoolExecutor(threads) as pool:
+        return list(pool.map(run, tasks))
 
-def _fold_auc(estimator, train: DataFrame, folds: DataFrame, repeat: int, fold: int,
-              score=lambda d: models.positive_probability(d, name="_p")) -> float | None:
-    f = folds.where((F.col("repeat") == repeat) & (F.col("strat_fold") == fold)).select("policy_id")
-    fit_rows = train.join(f, "policy_id", "left_anti")
-    test_rows = train.join(f, "policy_id", "left_semi")
-    model = estimator.fit(fit_rows)
-    scored = score(model.transform(test_rows))
-    row = evaluate.auc_value(scored, "lapsed", "_p").collect()[0]
-    return row["auc"]
+
+def mean_std(values) -> tuple[float | None, float | None]:
+    """Mean and sample standard deviation of the values that are not null."""
+    vals = [v for v in values if v is not None]
+    if not vals:
+        return None, None
+    return statistics.fmean(vals), statistics.stdev(vals) if len(vals) > 1 else None
 
 
 def cross_validate_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    train, folds, _ = _training_folds(spark, base_dir)
-    n = train.count()
-    est = _logistic(1.0, max(1, int(n * 0.9)))
-    with ThreadPoolExecutor(4) as pool:
-        aucs = list(pool.map(lambda f: _fold_auc(est, train, folds, 0, f), range(10)))
-    vals = [a for a in aucs if a is not None]
-    mean = sum(vals) / len(vals) if vals else None
-    std = (math.sqrt(sum((a - mean) ** 2 for a in vals) / (len(vals) - 1)) if len(vals) > 1 else None)
-    rows = [(i, a, None) for i, a in enumerate(aucs)] + [(-1, mean, std)]
+    train = with_strat_folds(encoded_life(spark, base_dir)[0], 10)
+    aucs = logistic.held_out_aucs(train, [logistic.Fit(1.0, "fold_0", f) for f in range(10)])
+    rows = [(i, a, None) for i, a in enumerate(aucs)] + [(-1, *mean_std(aucs))]
     return spark.createDataFrame(rows, "fold int, auc double, std double")
 
 
@@ -214,20 +230,12 @@ GRID_C = [10.0 ** e for e in range(-3, 7)]
 
 
 def grid_search_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    train, folds, _ = _training_folds(spark, base_dir, repeats=(0, 1, 2))
-    n = train.count()
-    tasks = [(c, r, f) for c in GRID_C for r in range(3) for f in range(10)]
-    with ThreadPoolExecutor(8) as pool:
-        aucs = list(pool.map(lambda t: _fold_auc(_logistic(t[0], max(1, int(n * 0.9))), train, folds,
-                                                 t[1], t[2]), tasks))
-    rows = []
-    for c in GRID_C:
-        vals = [a for (cc, _, _), a in zip(tasks, aucs) if cc == c and a is not None]
-        mean = sum(vals) / len(vals) if vals else None
-        std = math.sqrt(sum((a - mean) ** 2 for a in vals) / (len(vals) - 1)) if len(vals) > 1 else None
-        rows.append([c, mean, std])
+    train = with_strat_folds(encoded_life(spark, base_dir)[0], 10, (0, 1, 2))
+    splits = [(f"fold_{r}", f) for r in range(3) for f in range(10)]
+    aucs = logistic.held_out_aucs(train, [logistic.Fit(c, r, f) for c in GRID_C for r, f in splits])
+    rows = [(c, *mean_std(aucs[i * len(splits):(i + 1) * len(splits)])) for i, c in enumerate(GRID_C)]
     best = max(rows, key=lambda r: (r[1] if r[1] is not None else -1, -r[0]))
-    _logistic(best[0], n).fit(train)
+    logistic.fit_all(train, [logistic.Fit(best[0], "fold_0", -1)])  # the refit leaves no fold out
     return spark.createDataFrame([(c, m, s, c == best[0]) for c, m, s in rows],
                                  "c double, mean_auc double, std_auc double, best boolean")
 
@@ -238,7 +246,7 @@ def grid_search_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def onehot_life(spark: SparkSession, base_dir: str):
     """Life mart with all-level indicators and numbers assembled, plus names."""
-    mart = _numeric(lapse_life_mart(Book(spark, base_dir)), LIFE_NUMBERS).cache()
+    mart = models.packed(_numeric(lapse_life_mart(Book(spark, base_dir)), LIFE_NUMBERS))
     split = sample.holdout(mart.select("policy_id", "lapsed"), "policy_id", "lapsed")
     mart = mart.join(split.select("policy_id", "plain_test"), "policy_id")
     levels = {c: encode.fit_levels(mart, c) for c in LIFE_CATEGORIES}
@@ -309,26 +317,13 @@ def feature_importances_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def random_search_job(spark: SparkSession, base_dir: str, n_configs: int = 20, k: int = 5
                       ) -> DataFrame:
-    x, _ = onehot_life(spark, base_dir)
-    mart = lapse_life_mart(Book(spark, base_dir)).select("policy_id", "lapsed")
-    folds = sample.folds(mart, "policy_id", "lapsed", k, (0,)).select("policy_id", "repeat", "strat_fold")
-    train = x.where(~F.col("plain_test")).cache()
+    train = with_strat_folds(onehot_life(spark, base_dir)[0], k)
     rng = random.Random(42)
     configs = [(i, rng.randint(50, 300), rng.randint(3, 12), rng.randint(1, 50)) for i in range(n_configs)]
-
-    def run(task):
-        (i, trees, depth, leaf), fold = task
-        rf = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=trees,
-                                    maxDepth=depth, minInstancesPerNode=leaf, seed=42)
-        return _fold_auc(rf, train, folds, 0, fold)
-
-    tasks = [(cfg, f) for cfg in configs for f in range(k)]
-    with ThreadPoolExecutor(8) as pool:
-        aucs = list(pool.map(run, tasks))
-    rows = []
-    for cfg in configs:
-        vals = [a for (c, _), a in zip(tasks, aucs) if c == cfg and a is not None]
-        rows.append((*cfg, sum(vals) / len(vals) if vals else None))
+    forests = [RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=trees, maxDepth=depth,
+                                      minInstancesPerNode=leaf, seed=42) for _, trees, depth, leaf in configs]
+    aucs = fold_aucs(train, [(forest, 0, f) for forest in forests for f in range(k)])
+    rows = [(*cfg, mean_std(aucs[i * k:(i + 1) * k])[0]) for i, cfg in enumerate(configs)]
     best = max(rows, key=lambda r: (r[4] if r[4] is not None else -1, -r[0]))
     return spark.createDataFrame([(*r, r[0] == best[0]) for r in rows],
                                  "config int, trees int, depth int, min_leaf int, mean_auc double, best boolean")
