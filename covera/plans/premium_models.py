@@ -8,12 +8,14 @@ import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import PCA, MinMaxScaler, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.tuning import TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covera.functions.dates import int_to_date
 from covera.functions.keys import key_upper, unit_hash
-from covera.operators import encode, evaluate, linear, profile
+from covera.operators import encode, evaluate, linear, models, profile
 from covera.plans.marts import Book, covers_by_policy, latest_main_life
 
 PCA_COLUMNS = ["log_sum_insured", "log_premium", "entry_age", "bmi"]
@@ -181,7 +183,11 @@ def svr_fit_job(spark: SparkSession, base_dir: str, epsilon: float = 0.1, c: flo
 
 
 def forest_regressor_fit_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Random forest of log claim amount on product, line, days and sum insured."""
+    """Random forest of log claim amount on product, line, days and sum insured.
+
+    Depth (0: the mean alone) is chosen on held-back training rows: deep trees fit noise where
+    the columns explain little of the amount.
+    """
     book = Book(spark, base_dir)
     claims = book.claims().where(F.col("amount") > 0)
     pol = book.current_one().select("policy_id", "product", "line", "start_date")
@@ -193,12 +199,17 @@ def forest_regressor_fit_job(spark: SparkSession, base_dir: str) -> DataFrame:
         F.coalesce(F.datediff(int_to_date("effective"), F.col("start_date")).cast("double"), F.lit(-1.0)).alias("days"),
         F.coalesce("si", F.lit(-1.0)).alias("si"),
         (unit_hash(F.col("claim_id").cast("string"), 42) < 0.3).alias("in_test"))
+    x = models.packed(x)
+    train = x.where(~F.col("in_test"))
+    levels = train.agg(F.greatest(F.countDistinct("product"), F.countDistinct("line"))).first()[0]
+    forest = RandomForestRegressor(featuresCol="features", labelCol="y", numTrees=100, minInstancesPerNode=20,
+                                   maxBins=max(64, levels + 1), seed=42)  # a bin per level and one for unseen ones
     pipe = Pipeline(stages=[
         StringIndexer(inputCols=["product", "line"], outputCols=["product_i", "line_i"],
                       handleInvalid="keep"),
         VectorAssembler(inputCols=["product_i", "line_i", "days", "si"], outputCol="features"),
-        RandomForestRegressor(featuresCol="features", labelCol="y", numTrees=100, maxDepth=8,
-                              maxBins=64, seed=42)])
-    model = pipe.fit(x.where(~F.col("in_test")))
+        forest])
+    model = TrainValidationSplit(estimator=pipe, estimatorParamMaps=[{forest.maxDepth: d} for d in (0, 1, 3, 8)],
+                                 evaluator=RegressionEvaluator(labelCol="y"), seed=42).fit(train)
     out = model.transform(x.where("in_test"))
     return out.select("claim_id", F.col("y").alias("actual"), F.col("prediction").alias("predicted"))
