@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covera.functions.keys import hash_value, unit_hash
+from covera.session import shared_root
 
 
 def tabular_stages(categories: Sequence[str], numbers: Sequence[str], scaler: str = "minmax",
@@ -85,10 +86,12 @@ def packed(df: DataFrame, rows_per_partition: int = 50_000) -> DataFrame:
 
     Iterative fits start one task per partition and step; on a table that a
     shuffle left in many small partitions the scheduling outweighs the work.
+    The copy is checkpointed, so that no fit plans the whole lineage again.
     """
+    shared_root(df.sparkSession)
     wide = df.cache()
     parts = max(1, -(-wide.count() // rows_per_partition))
-    out = wide.coalesce(parts).cache()
+    out = wide.coalesce(parts).checkpoint().cache()
     out.count()
     wide.unpersist()
     return out
