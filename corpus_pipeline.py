@@ -29,12 +29,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of smallest doc_id in each near-duplicate group.
+    """Keep the document of smallest doc_id in each group linked by 80 percent of shared five-word shingles.
 
     Rows that repeat a doc_id are one document and stay or go together; rows
     without a doc_id stay.
     """
-    dropped = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    dropped = near_duplicates.near_duplicates(docs, threshold=80).where("not kept").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -80,7 +80,8 @@ def edited(words, share, rng):
     return " ".join(w if rng.random() > share else f"new{rng.randrange(10**6)}" for w in words)
 
 
-def test_near_duplicates_equal_all_pairs(spark):
+@pytest.mark.parametrize("threshold", [80, 85])
+def test_near_duplicates_equal_all_pairs(spark, threshold):
     rng = random.Random(4)
     texts = [None, "", " \n", "one two", "ONE  two", "one two three"]
     for _ in range(12):
@@ -94,14 +95,23 @@ def test_near_duplicates_equal_all_pairs(spark):
     for _ in texts:
         for a in range(len(texts)):
             for b in range(a):
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                if sets[a] and 100 * len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b]):
                     group[a] = group[b] = min(group[a], group[b])
-    rows = {r.doc_id: r for r in near_duplicates.near_duplicates(documents(spark, texts)).collect()}
+    rows = {r.doc_id: r for r in near_duplicates.near_duplicates(documents(spark, texts), threshold=threshold).collect()}
     assert [rows[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
     assert [rows[i].component_id for i in range(len(texts))] == group
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows.values())
 
 
+def test_pipeline_drops_copies_from_80_percent_similarity_on(spark):
+    import corpus_pipeline
+
+    words = [f"w{i}" for i in range(104)]  # 100 shingles
+    similar = [" ".join(words), " ".join(words[:-18]), " ".join(words[:-22])]  # 82 and 78 of 100 shingles
+    kept = lambda texts: [r.doc_id for r in corpus_pipeline.remove_near_duplicates(spark, documents(spark, texts), "").collect()]
+    assert kept(similar[:2]) == [0] and sorted(kept(similar[::2])) == [0, 1]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)]
     found = dict(components.connected_components(spark.createDataFrame(links, "a long, b long")).collect())
