@@ -119,20 +119,37 @@ def template_windows(rows: DataFrame, width: int, wanted=None) -> DataFrame:
     return rows.select("id", "text").mapInArrow(run, _DDL)
 
 
+#: Occurrences that a hit may belong to: the whole document, an unbroken copy, and a copy with words put in or left
+#: out.  Copies of an item lie at least its length apart, so no band of that width holds two; bands overlap by half.
+_RUNS = """array(struct(0 as kind, 0L as number), struct(1 as kind, place - item_place as number),
+                 struct(2 as kind, floor((place - item_place) / span) as number),
+                 struct(3 as kind, floor((place - item_place) / span + 0.5) as number))"""
+
+
+def covered(hits: DataFrame, keys: list[str], totals: DataFrame, least: float) -> DataFrame:
+    """Groups of ``hits`` that hold at least ``least`` of their item's distinct windows, with that coverage."""
+    return (hits.groupBy(*keys).agg(F.countDistinct("hash").alias("shared")).join(totals, "item_id")
+            .withColumn("coverage", F.col("shared") / F.col("windows")).where(F.col("coverage") >= least)
+            .select(*keys, "coverage", "span"))
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW, least: float = 0.5,
                  agree: float = 0.8) -> DataFrame:
     """Pairs of a document and a benchmark item that it gives away.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns
-    are ignored, as are rows without id or text.  A pair is reported if at least
-    ``least`` of the item's distinct windows occur in the document and, among
-    placeholder values, at least ``agree`` follow one substitution.  Returns
-    doc_id, item_id, coverage, agreement and exact (no value was changed).
+    are ignored, as are rows without id or text.  A pair is reported if some
+    occurrence of the item holds at least ``least`` of its distinct windows and,
+    among placeholder values, at least ``agree`` follow one substitution.
+    Returns doc_id, item_id, and of the fullest such occurrence coverage,
+    agreement and exact (no value was changed).
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("long").alias("id"), F.col("text").cast("string"))
     items = written(template_windows(items.where("id is not null and text is not null"), width), "item-windows")
-    totals = items.groupBy("id").agg(F.countDistinct("hash").alias("windows")).withColumnRenamed("id", "item_id")
+    items = items.withColumnsRenamed({"id": "item_id", "place": "item_place"})
+    totals = items.groupBy("item_id").agg(F.countDistinct("hash").alias("windows"),
+                                          (F.max("item_place") + width).alias("span"))
     keys = items.select("hash").distinct()
     wanted = None
     if keys.limit(MOST_SHIPPED + 1).count() <= MOST_SHIPPED:
@@ -143,23 +160,23 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW, lea
         wanted = spark.sparkContext.broadcast(np.sort(found))
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
     windows = template_windows(texts.where("id is not null and text is not null"), width, wanted)
-    hits = written(windows.withColumnRenamed("id", "doc_id").withColumnRenamed("slots", "values")
-                   .join(items.select(F.col("id").alias("item_id"), "hash", "slots").distinct(), "hash"), "window-hits")
-    pairs = (hits.groupBy("doc_id", "item_id").agg(F.countDistinct("hash").alias("shared")).join(totals, "item_id")
-             .select("doc_id", "item_id", (F.col("shared") / F.col("windows")).alias("coverage"))
-             .where(F.col("coverage") >= least))
+    hits = written(windows.withColumnsRenamed({"id": "doc_id", "slots": "values"}).join(items, "hash"), "window-hits")
+    pair = ["doc_id", "item_id"]
+    near = covered(hits, pair, totals, least).select(*pair, "span")
+    runs = written(hits.join(near, pair).withColumn("run", F.explode(F.expr(_RUNS))), "occurrences")
     # For each placeholder value of an item, how often its most frequent substitute occurs.
-    swaps = (hits.where(F.size("slots") > 0).select("doc_id", "item_id", F.explode(F.arrays_zip("slots", "values"))
-                                                    .alias("swap"))
-             .groupBy("doc_id", "item_id", F.col("swap.slots").alias("old"), F.col("swap.values").alias("new"))
-             .agg(F.count("*").alias("n")))
-    slots = (swaps.groupBy("doc_id", "item_id", "old")
+    run = [*pair, "run"]
+    slots = (runs.select(*run, F.explode(F.arrays_zip("slots", "values")).alias("swap"))
+             .groupBy(*run, F.col("swap.slots").alias("old"), F.col("swap.values").alias("new"))
+             .agg(F.count("*").alias("n"))
+             .groupBy(*run, "old")
              .agg(F.max("n").alias("most"), F.sum("n").alias("all"), F.min(F.col("old") == F.col("new")).alias("same"))
-             .groupBy("doc_id", "item_id")
-             .agg((F.sum("most") / F.sum("all")).alias("agreement"), F.min("same").alias("exact")))
-    return (pairs.join(slots, ["doc_id", "item_id"], "left")
-            .select("doc_id", "item_id", "coverage", F.coalesce("agreement", F.lit(1.0)).alias("agreement"),
-                    F.coalesce("exact", F.lit(True)).alias("exact")).where(F.col("agreement") >= agree))
+             .groupBy(*run).agg((F.sum("most") / F.sum("all")).alias("agreement"), F.min("same").alias("exact")))
+    return (covered(runs, run, totals, least).join(slots, run, "left")
+            .select(*pair, "coverage", F.coalesce("exact", F.lit(True)).alias("exact"),
+                    F.coalesce("agreement", F.lit(1.0)).alias("agreement")).where(F.col("agreement") >= agree)
+            .groupBy(*pair).agg(F.max(F.struct("coverage", "exact", "agreement")).alias("best"))
+            .select(*pair, "best.coverage", "best.agreement", "best.exact"))
 
 
 def benchmark_leaks_job(spark: SparkSession, base_dir: str) -> DataFrame:

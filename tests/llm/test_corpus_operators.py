@@ -206,6 +206,15 @@ def test_decontamination_finds_copies_and_new_parameters(spark):
     assert decontamination.contaminated(docs, items.limit(0)).count() == 0
 
 
+def test_decontamination_judges_each_occurrence_by_itself(spark):
+    question = "If Anna buys 12 apples for 3 dollars and sells 5 apples to Peter, how many apples does Anna keep at home today?"
+    changed = "If Maria buys 40 apples for 9 dollars and sells 7 apples to Carlos, how many apples does Maria keep at home today?"
+    items = spark.createDataFrame([(7, question)], "item_id long, text string")
+    docs = documents(spark, [f"{changed} {question}", f"{question} {changed} {changed.replace('40', '41')}"])
+    rows = {r.doc_id: r for r in decontamination.contaminated(docs, items).collect()}
+    assert set(rows) == {0, 1} and all(r.exact and r.coverage == r.agreement == 1.0 for r in rows.values())
+
+
 def test_vector_search_equals_brute_force(spark):
     rng = np.random.default_rng(3)
     x = np.round(rng.normal(size=(400, 6)), 1)
