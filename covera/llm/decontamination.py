@@ -1,7 +1,8 @@
 """Benchmark passages in training documents, found through templates.
 
 Words become lower-case tokens; numbers, names and units of measure become
-typed placeholders.  Windows of tokens that hash alike in a document and in a
+typed placeholders.  A capitalised word that opens a sentence may be a name or
+not, so windows over it are hashed in both readings.  Windows of tokens that hash alike in a document and in a
 benchmark item are joined, and the values behind the placeholders are compared:
 a re-parameterised question replaces each value by one other value throughout,
 a chance match does not.
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covera.llm.shingles import shingle_hashes
+from covera.llm.shingles import run_hashes
 from covera.llm.tables import Recent, batch, per_worker, text_slices, written
 from covera.sources.tables import read_table
 
@@ -35,8 +36,9 @@ _NUMBER = re.compile(r"[$€£]?\d[\d.,:/]*(%?)([a-z]*)$")
 _EDGE = re.compile(r"^[^\w$€£]+|[^\w%]+$")
 _STOPS = frozenset(".!?:")
 _NAME, _END = 1, 2  # flags in the low bits of a token: written like a name; ends a sentence
-_WINDOWS = pa.schema([("id", pa.int64()), ("place", pa.int64()), ("hash", pa.int64()), ("slots", pa.list_(pa.string()))])
-_DDL = "id long, place long, hash long, slots array<string>"
+_WINDOWS = pa.schema([("id", pa.int64()), ("place", pa.int64()), ("plain", pa.int64()), ("hash", pa.int64()),
+                      ("slots", pa.list_(pa.string()))])
+_DDL = "id long, place long, plain long, hash long, slots array<string>"
 
 
 def _code(token: str) -> int:
@@ -71,49 +73,81 @@ class Templates:
     def __init__(self):
         self.tokens = Recent(token, 600_000)
 
-    def windows(self, text: str, width: int) -> tuple[np.ndarray, np.ndarray, list[str], np.ndarray]:
-        """Window hashes, slot flag per token, chunks, and the chunk of each token."""
+    def read(self, text: str) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+        """Chunks, the chunk of each token, token codes, and which tokens are capitalised sentence openers.
+
+        An opener keeps the code of its word.
+        """
         chunks = text.split()
         codes = np.fromiter(map(self.tokens.__getitem__, chunks), np.uint64, len(chunks))
         at = np.flatnonzero(codes)
         codes = codes[at]
-        flags = codes & np.uint64(7)
         begins = np.ones(len(codes), bool)
-        begins[1:] = (flags[:-1] & np.uint64(_END)) > 0
-        codes = codes & ~np.uint64(_NAME | _END)
-        names = ((flags & np.uint64(_NAME)) > 0) & ~begins
-        codes[names] = _SLOTS["name"]
-        return shingle_hashes(codes, width), (codes & np.uint64(4)) > 0, chunks, at
+        begins[1:] = (codes[:-1] & np.uint64(_END)) > 0
+        names = (codes & np.uint64(_NAME)) > 0
+        codes &= ~np.uint64(_NAME | _END)
+        codes[names & ~begins] = _SLOTS["name"]
+        return chunks, at, codes, names & begins
+
+    def readings(self, codes: np.ndarray, openers: np.ndarray, width: int):
+        """Window hashes, slot flag per token and valid windows: openers read as words, then as names.
+
+        Windows with more placeholders than words say nothing and are not valid.
+        """
+        hashes, slot = run_hashes(codes, width), (codes & np.uint64(4)) > 0
+        yield hashes, slot, 2 * _inside(slot, width) <= width
+        if openers.any():
+            named = np.where(openers, np.uint64(_SLOTS["name"]), codes)
+            slot = slot | openers
+            yield run_hashes(named, width), slot, (_inside(openers, width) > 0) & (2 * _inside(slot, width) <= width)
+
+
+def _inside(flags: np.ndarray, width: int) -> np.ndarray:
+    """How many tokens of each window have the flag."""
+    sums = np.concatenate((np.zeros(1, np.int64), np.cumsum(flags)))
+    return sums[width:] - sums[:-width]
+
+
+class Wanted:
+    """Membership in an ascending array of hashes; a table of their leading bits answers most questions."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.hashes, self.marks = hashes, np.zeros(1 << 20, bool)
+        self.marks[hashes >> np.uint64(44)] = True
+
+    def places(self, found: np.ndarray) -> np.ndarray:
+        """Where ``found`` has one of the hashes."""
+        maybe = np.flatnonzero(self.marks[found >> np.uint64(44)])
+        some = found[maybe]
+        return maybe[self.hashes[np.minimum(np.searchsorted(self.hashes, some), len(self.hashes) - 1)] == some]
 
 
 def template_windows(rows: DataFrame, width: int, wanted=None) -> DataFrame:
-    """Windows (id, place, hash, slots) of ``rows`` (id, text); texts shorter than ``width`` tokens are one window.
+    """Windows (id, place, plain, hash, slots) of ``rows`` (id, text).
 
-    ``wanted``, a broadcast ascending array of hashes, keeps only windows with
-    one of them.  Windows with more placeholders than words say nothing and
-    are left out.
+    A window with capitalised sentence openers has a row for each reading of
+    them, as words and as names; ``plain`` is its hash with words.  ``wanted``,
+    a broadcast ascending array of hashes, keeps only rows with one of them.
     """
     def run(batches):
         templates = per_worker(Templates)
-        hashes = wanted.value if wanted else None
+        among = Wanted(wanted.value) if wanted else None
         for b in batches:
             for part in text_slices(b, "text"):
-                out: dict[str, list] = {"id": [], "place": [], "hash": [], "slots": []}
+                out: dict[str, list] = {f.name: [] for f in _WINDOWS}
                 for row, text in zip(part.column("id").to_pylist(), part.column("text").to_pylist()):
-                    found, slot, chunks, at = templates.windows(text or "", width)
-                    if hashes is not None and len(found):
-                        near = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
-                        places = np.flatnonzero(hashes[near] == found)
-                    else:
-                        places = np.arange(len(found))
-                    size = min(width, len(slot))
-                    for p in places.tolist():
-                        inside = np.flatnonzero(slot[p:p + size])
-                        if 2 * len(inside) <= size:
+                    chunks, at, codes, openers = templates.read(text)
+                    plain = None
+                    for hashes, slot, valid in templates.readings(codes, openers, min(width, len(codes)) or 1):
+                        plain = hashes if plain is None else plain
+                        places = among.places(hashes) if among else np.arange(len(hashes))
+                        for p in places[valid[places]].tolist():
                             out["id"].append(row)
                             out["place"].append(p)
-                            out["hash"].append(int(found[p].view(np.int64)))
-                            out["slots"].append([_EDGE.sub("", chunks[at[p + k]]).lower() for k in inside])
+                            out["plain"].append(int(plain[p].view(np.int64)))
+                            out["hash"].append(int(hashes[p].view(np.int64)))
+                            out["slots"].append([_EDGE.sub("", chunks[at[p + k]]).lower()
+                                                 for k in np.flatnonzero(slot[p:p + width])])
                 yield batch(out, _WINDOWS)
 
     return rows.select("id", "text").mapInArrow(run, _DDL)
@@ -128,7 +162,7 @@ _RUNS = """array(struct(0 as kind, 0L as number), struct(1 as kind, place - item
 
 def covered(hits: DataFrame, keys: list[str], totals: DataFrame, least: float) -> DataFrame:
     """Groups of ``hits`` that hold at least ``least`` of their item's distinct windows, with that coverage."""
-    return (hits.groupBy(*keys).agg(F.countDistinct("hash").alias("shared")).join(totals, "item_id")
+    return (hits.groupBy(*keys).agg(F.countDistinct("plain").alias("shared")).join(totals, "item_id")
             .withColumn("coverage", F.col("shared") / F.col("windows")).where(F.col("coverage") >= least)
             .select(*keys, "coverage", "span"))
 
@@ -148,7 +182,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW, lea
     items = benchmark.select(F.col("item_id").cast("long").alias("id"), F.col("text").cast("string"))
     items = written(template_windows(items.where("id is not null and text is not null"), width), "item-windows")
     items = items.withColumnsRenamed({"id": "item_id", "place": "item_place"})
-    totals = items.groupBy("item_id").agg(F.countDistinct("hash").alias("windows"),
+    totals = items.groupBy("item_id").agg(F.countDistinct("plain").alias("windows"),
                                           (F.max("item_place") + width).alias("span"))
     keys = items.select("hash").distinct()
     wanted = None
@@ -160,7 +194,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW, lea
         wanted = spark.sparkContext.broadcast(np.sort(found))
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
     windows = template_windows(texts.where("id is not null and text is not null"), width, wanted)
-    hits = written(windows.withColumnsRenamed({"id": "doc_id", "slots": "values"}).join(items, "hash"), "window-hits")
+    windows = windows.withColumnsRenamed({"id": "doc_id", "slots": "values", "plain": "words"})
+    # Where both readings of a window match, its openers are equal words and no values.
+    hits = written(windows.join(items, "hash").where("hash = plain or words <> plain").drop("words"), "window-hits")
     pair = ["doc_id", "item_id"]
     near = covered(hits, pair, totals, least).select(*pair, "span")
     runs = written(hits.join(near, pair).withColumn("run", F.explode(F.expr(_RUNS))), "occurrences")

@@ -90,6 +90,16 @@ def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
+def run_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """One polynomial hash per run of ``width`` words whose codes are random themselves; shorter texts have none."""
+    n = max(0, len(words) - width + 1)
+    out = words[:n].copy()
+    for k in range(1, width):
+        out *= _BASE
+        out += words[k:k + n]
+    return out
+
+
 def shingle_set(text: np.ndarray, width: int) -> np.ndarray:
     """Distinct shingle hashes of one text, ascending."""
     return np.unique(shingle_hashes(word_hashes(text)[0], width))

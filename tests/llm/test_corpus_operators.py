@@ -215,6 +215,16 @@ def test_decontamination_judges_each_occurrence_by_itself(spark):
     assert set(rows) == {0, 1} and all(r.exact and r.coverage == r.agreement == 1.0 for r in rows.values())
 
 
+def test_decontamination_finds_new_names_that_open_sentences(spark):
+    question = ("Tom has 12 apples. Tom gives 5 apples to Ann. Tom buys 7 apples at the shop. "
+                "How many apples does Tom have?")
+    docs = documents(spark, [question, question.replace("Tom", "Sam"), "So " + question.replace("Tom", "Sam")])
+    items = spark.createDataFrame([(7, question)], "item_id long, text string")
+    rows = {r.doc_id: r for r in decontamination.contaminated(docs, items).collect()}
+    assert set(rows) == {0, 1, 2} and all(r.coverage == r.agreement == 1.0 for r in rows.values())
+    assert [rows[i].exact for i in range(3)] == [True, False, False]
+
+
 def test_vector_search_equals_brute_force(spark):
     rng = np.random.default_rng(3)
     x = np.round(rng.normal(size=(400, 6)), 1)
