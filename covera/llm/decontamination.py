@@ -36,9 +36,9 @@ _NUMBER = re.compile(r"[$€£]?\d[\d.,:/]*(%?)([a-z]*)$")
 _EDGE = re.compile(r"^[^\w$€£]+|[^\w%]+$")
 _STOPS = frozenset(".!?:")
 _NAME, _END = 1, 2  # flags in the low bits of a token: written like a name; ends a sentence
-_WINDOWS = pa.schema([("id", pa.int64()), ("place", pa.int64()), ("plain", pa.int64()), ("hash", pa.int64()),
-                      ("slots", pa.list_(pa.string()))])
-_DDL = "id long, place long, plain long, hash long, slots array<string>"
+_WINDOWS = pa.schema([("id", pa.int64()), ("place", pa.int64()), ("size", pa.int64()), ("plain", pa.int64()),
+                      ("literal", pa.bool_()), ("hash", pa.int64()), ("slots", pa.list_(pa.string()))])
+_DDL = "id long, place long, size long, plain long, literal boolean, hash long, slots array<string>"
 
 
 def _code(token: str) -> int:
@@ -67,11 +67,17 @@ def token(chunk: str) -> int:
     return _code(lower) | end | (_NAME if len(word) > 1 and word.istitle() else 0)
 
 
+def literal(chunk: str) -> int:
+    """Code of a chunk as it is written, without a placeholder."""
+    return _code(_EDGE.sub("", chunk).lower())
+
+
 class Templates:
     """Window hashes of texts; remembers the codes of chunks met lately."""
 
     def __init__(self):
         self.tokens = Recent(token, 600_000)
+        self.literals = Recent(literal, 50_000)
 
     def read(self, text: str) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
         """Chunks, the chunk of each token, token codes, and which tokens are capitalised sentence openers.
@@ -89,21 +95,31 @@ class Templates:
         codes[names & ~begins] = _SLOTS["name"]
         return chunks, at, codes, names & begins
 
-    def readings(self, codes: np.ndarray, openers: np.ndarray, width: int):
-        """Window hashes, slot flag per token and valid windows: openers read as words, then as names.
+    def readings(self, text: tuple, width: int):
+        """For openers as words, then as names: window hashes, slot flag per token, literal and valid windows.
 
-        Windows with more placeholders than words say nothing and are not valid.
+        ``text`` is what ``read`` returns.  A window with more placeholders
+        than words would match by chance; it is hashed with its literal values.
         """
+        chunks, at, codes, openers = text
         hashes, slot = run_hashes(codes, width), (codes & np.uint64(4)) > 0
-        yield hashes, slot, 2 * _inside(slot, width) <= width
+        crowded = 2 * _inside(slot, width) > width
+        if crowded.any():
+            written_out, places = codes.copy(), np.flatnonzero(slot)
+            written_out[places] = [self.literals[chunks[i]] for i in at[places]]
+            hashes[crowded] = run_hashes(written_out, width)[crowded]
+        yield hashes, slot, crowded, np.ones(len(hashes), bool)
         if openers.any():
             named = np.where(openers, np.uint64(_SLOTS["name"]), codes)
             slot = slot | openers
-            yield run_hashes(named, width), slot, (_inside(openers, width) > 0) & (2 * _inside(slot, width) <= width)
+            valid = (_inside(openers, width) > 0) & (2 * _inside(slot, width) <= width)
+            yield run_hashes(named, width), slot, crowded, valid
 
 
 def _inside(flags: np.ndarray, width: int) -> np.ndarray:
     """How many tokens of each window have the flag."""
+    if len(flags) < width:
+        return np.zeros(0, np.int64)
     sums = np.concatenate((np.zeros(1, np.int64), np.cumsum(flags)))
     return sums[width:] - sums[:-width]
 
@@ -122,12 +138,15 @@ class Wanted:
         return maybe[self.hashes[np.minimum(np.searchsorted(self.hashes, some), len(self.hashes) - 1)] == some]
 
 
-def template_windows(rows: DataFrame, width: int, wanted=None) -> DataFrame:
-    """Windows (id, place, plain, hash, slots) of ``rows`` (id, text).
+def template_windows(rows: DataFrame, width: int, sizes: list[int] | None = None, wanted=None) -> DataFrame:
+    """Windows (id, place, size, plain, literal, hash, slots) of ``rows`` (id, text).
 
-    A window with capitalised sentence openers has a row for each reading of
-    them, as words and as names; ``plain`` is its hash with words.  ``wanted``,
-    a broadcast ascending array of hashes, keeps only rows with one of them.
+    Windows have ``width`` tokens, and a shorter text is one window; ``sizes``
+    asks for the windows of each of these sizes instead.  A window with
+    capitalised sentence openers has a row for each reading of them, as words
+    and as names; ``plain`` is its hash with words, and ``literal`` says that
+    this holds values.  ``wanted``, a broadcast ascending array of hashes,
+    keeps only rows with one of them.
     """
     def run(batches):
         templates = per_worker(Templates)
@@ -136,18 +155,21 @@ def template_windows(rows: DataFrame, width: int, wanted=None) -> DataFrame:
             for part in text_slices(b, "text"):
                 out: dict[str, list] = {f.name: [] for f in _WINDOWS}
                 for row, text in zip(part.column("id").to_pylist(), part.column("text").to_pylist()):
-                    chunks, at, codes, openers = templates.read(text)
-                    plain = None
-                    for hashes, slot, valid in templates.readings(codes, openers, min(width, len(codes)) or 1):
-                        plain = hashes if plain is None else plain
-                        places = among.places(hashes) if among else np.arange(len(hashes))
-                        for p in places[valid[places]].tolist():
-                            out["id"].append(row)
-                            out["place"].append(p)
-                            out["plain"].append(int(plain[p].view(np.int64)))
-                            out["hash"].append(int(hashes[p].view(np.int64)))
-                            out["slots"].append([_EDGE.sub("", chunks[at[p + k]]).lower()
-                                                 for k in np.flatnonzero(slot[p:p + width])])
+                    read = chunks, at, codes, _ = templates.read(text)
+                    for size in sizes or [min(width, len(codes))] * (len(codes) > 0):
+                        plain = None
+                        for hashes, slot, crowded, valid in templates.readings(read, size):
+                            plain = hashes if plain is None else plain
+                            places = among.places(hashes) if among else np.arange(len(hashes))
+                            for p in places[valid[places]].tolist():
+                                out["id"].append(row)
+                                out["place"].append(p)
+                                out["size"].append(size)
+                                out["plain"].append(int(plain[p].view(np.int64)))
+                                out["literal"].append(bool(crowded[p]))
+                                out["hash"].append(int(hashes[p].view(np.int64)))
+                                out["slots"].append([] if crowded[p] else [_EDGE.sub("", chunks[at[p + k]]).lower()
+                                                                           for k in np.flatnonzero(slot[p:p + size])])
                 yield batch(out, _WINDOWS)
 
     return rows.select("id", "text").mapInArrow(run, _DDL)
@@ -161,10 +183,14 @@ _RUNS = """array(struct(0 as kind, 0L as number), struct(1 as kind, place - item
 
 
 def covered(hits: DataFrame, keys: list[str], totals: DataFrame, least: float) -> DataFrame:
-    """Groups of ``hits`` that hold at least ``least`` of their item's distinct windows, with that coverage."""
-    return (hits.groupBy(*keys).agg(F.countDistinct("plain").alias("shared")).join(totals, "item_id")
-            .withColumn("coverage", F.col("shared") / F.col("windows")).where(F.col("coverage") >= least)
-            .select(*keys, "coverage", "span"))
+    """Groups of ``hits`` that hold at least ``least`` of their item's distinct windows, with that coverage.
+
+    Changed values change literal windows too, so it is enough to cover the others.
+    """
+    return (hits.select(*keys, "plain", "literal").distinct().groupBy(*keys)
+            .agg(F.count("*").alias("shared"), F.count_if(~F.col("literal")).alias("alike")).join(totals, "item_id")
+            .withColumn("coverage", F.greatest(F.col("shared") / F.col("windows"), F.try_divide("alike", "templates")))
+            .where(F.col("coverage") >= least).select(*keys, "coverage", "span"))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW, least: float = 0.5,
@@ -172,7 +198,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW, lea
     """Pairs of a document and a benchmark item that it gives away.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns
-    are ignored, as are rows without id or text.  A pair is reported if some
+    are ignored, as are rows without id or text.  Items shorter than ``width``
+    tokens are found wherever their tokens stand side by side.  A pair is reported if some
     occurrence of the item holds at least ``least`` of its distinct windows and,
     among placeholder values, at least ``agree`` follow one substitution.
     Returns doc_id, item_id, and of the fullest such occurrence coverage,
@@ -182,8 +209,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW, lea
     items = benchmark.select(F.col("item_id").cast("long").alias("id"), F.col("text").cast("string"))
     items = written(template_windows(items.where("id is not null and text is not null"), width), "item-windows")
     items = items.withColumnsRenamed({"id": "item_id", "place": "item_place"})
-    totals = items.groupBy("item_id").agg(F.countDistinct("plain").alias("windows"),
-                                          (F.max("item_place") + width).alias("span"))
+    totals = (items.groupBy("item_id", "plain", "literal").agg(F.max(F.col("item_place") + F.col("size")).alias("end"))
+              .groupBy("item_id").agg(F.count("*").alias("windows"), F.count_if(~F.col("literal")).alias("templates"),
+                                      F.max("end").alias("span")))
+    sizes = sorted(r[0] for r in items.select("size").distinct().collect())
+    items = items.drop("size")
     keys = items.select("hash").distinct()
     wanted = None
     if keys.limit(MOST_SHIPPED + 1).count() <= MOST_SHIPPED:
@@ -193,8 +223,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW, lea
                                              "exact boolean")
         wanted = spark.sparkContext.broadcast(np.sort(found))
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
-    windows = template_windows(texts.where("id is not null and text is not null"), width, wanted)
-    windows = windows.withColumnsRenamed({"id": "doc_id", "slots": "values", "plain": "words"})
+    windows = template_windows(texts.where("id is not null and text is not null"), width, sizes, wanted)
+    windows = windows.withColumnsRenamed({"id": "doc_id", "slots": "values", "plain": "words"}).drop("size", "literal")
     # Where both readings of a window match, its openers are equal words and no values.
     hits = written(windows.join(items, "hash").where("hash = plain or words <> plain").drop("words"), "window-hits")
     pair = ["doc_id", "item_id"]

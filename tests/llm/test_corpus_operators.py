@@ -225,6 +225,17 @@ def test_decontamination_finds_new_names_that_open_sentences(spark):
     assert [rows[i].exact for i in range(3)] == [True, False, False]
 
 
+def test_decontamination_finds_short_items_and_arithmetic(spark):
+    filler = "Nothing here is close to it, and the weather stays fine for the rest of the week."
+    short, sums = "What is 12 plus 30?", "12 + 30 + 45 + 7 + 19 + 21 + 8 + 64 + 5 + 33 = 244"
+    items = spark.createDataFrame([(1, short), (2, sums), (3, "12 + 30 =")], "item_id long, text string")
+    texts = [filler, f"{filler} {short} {filler}", f"{filler} {sums} {filler}", short,
+             "1 + 3 + 4 + 70 + 9 + 2 + 80 + 6 + 50 + 3 = 228", f"{filler} What is 4 plus 9? {filler}"]
+    rows = decontamination.contaminated(documents(spark, texts), items).collect()
+    assert {(r.doc_id, r.item_id, r.exact) for r in rows} == {(1, 1, True), (2, 2, True), (2, 3, True), (3, 1, True),
+                                                              (5, 1, False)}
+
+
 def test_vector_search_equals_brute_force(spark):
     rng = np.random.default_rng(3)
     x = np.round(rng.normal(size=(400, 6)), 1)
