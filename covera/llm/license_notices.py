@@ -41,7 +41,7 @@ class Scanner:
         for phrase in BASE:
             self.automaton.add_word(phrase, phrase)
         for keyword in self.by_keyword:
-            self.automaton.add_word(f" {keyword} ", keyword)
+            self.automaton.add_word(f" {keyword}", keyword)  # versions may be joined on: "agplv3"
         self.automaton.make_automaton()
 
     def scan(self, text: str) -> dict:

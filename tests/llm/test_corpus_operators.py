@@ -163,6 +163,12 @@ def test_license_notices(spark):
     assert rows[4].labels == "" and rows[5].labels == "mit"
 
 
+@pytest.mark.parametrize("text, label", [("Licensed under AGPLv3.", "agpl-3.0"), ("It uses LGPLv2.1 code", "lgpl-2.1"),
+                                         ("GPL3 applies", "gpl-3.0"), ("Released under MPLv2", "mpl-2.0")])
+def test_license_names_joined_with_a_version(text, label):
+    assert license_notices.Scanner().scan(text)["labels"] == label
+
+
 def test_archives_round_trip_and_revisits(spark):
     pages = [(1, "u", "same"), (2, "u", "same"), (3, None, None), (4, "a b", ""), (5, "u", "ünique"), (5, "u", "ünique")]
     files = web_archives.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"))
