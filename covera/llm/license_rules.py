@@ -3,7 +3,9 @@
 A line of LICENSES is ``label | keyword | pattern``: the licence, a word that
 every notice of it holds, and a regular expression for its name.  Patterns see
 lower-case words with single blanks between them ("cc by nc 4 0").  Each name
-is sought in the FORMS below, most telling form first.
+is sought in the FORMS below, most telling form first.  TEXTS has lines of the
+same kind for sentences of the licences themselves, which often stand without
+a name.
 """
 
 from __future__ import annotations
@@ -115,6 +117,45 @@ reserved | rights | (?:all|some) rights (?:are )?reserved
 copyright | copyright | copyright(?: c)? (?:19|20)\d\d
 """
 
+TEXTS = r"""
+ncsa | obtaining | permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files(?: \w+){0,3} to deal with the software
+mit-0 | furnished | permit persons to whom the software is furnished to do so the software is provided as is
+mit | obtaining | permission is hereby granted free of charge to any person obtaining a copy
+mit | substantial | the above copyright notice and this permission notice(?: \w+){0,6} shall be included in all copies or substantial portions of the software
+bsl-1.0 | organization | permission is hereby granted free of charge to any person or organization obtaining a copy of the software
+0bsd | fee | permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted the software is provided
+isc | fee | permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted
+postgresql | agreement | permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted
+hpnd | documentation | permission to use copy modify(?: and)? distribute(?: and sell)? this software and its documentation for any purpose(?: and)?(?: without fee)? is hereby granted
+bsd-4-clause | advertising | all advertising materials mentioning features or use of this software must display the following acknowledge?ment
+bsd-3-clause | endorse | neither the names? of(?: \w+){1,20} may be used to endorse or promote products derived from this software
+bsd-2-clause | materials | disclaimer in the documentation and or other materials provided with the distribution this software is provided by
+bsd | redistribution | redistribution and use in source and binary forms with or without modification are permitted
+apache-1.1 | developed | this product includes software developed by the apache software foundation
+apache-2.0 | writing | unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis
+apache-2.0 | perpetual | each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable (?:copyright|patent)
+agpl-3.0 | cooperation | specifically designed to ensure cooperation with the community in the case of network server software
+agpl-3.0 | published | affero general public license as published by the free software foundation(?: either)? version 3
+lgpl-3.0 | published | lesser general public license as published by the free software foundation(?: either)? version 3
+lgpl-2.1 | published | lesser general public license as published by the free software foundation(?: either)? version 2
+lgpl-2.0 | published | library general public license as published by the free software foundation(?: either)? version 2
+gpl-3.0 | published | general public license as published by the free software foundation(?: either)? version 3
+gpl-2.0 | published | general public license as published by the free software foundation(?: either)? version 2
+lgpl-2.1 | freedom | we are referring to freedom of use not price
+gpl | freedom | licenses for most software(?: and other practical works)? are designed to take away your freedom to share and change
+gpl | redistribute | is free software you can redistribute it and or modify it under the terms of the gnu general public license
+mpl-2.0 | mpl | if a copy of the mpl was not distributed with this file
+mpl-2.0 | secondary | incompatible with secondary licenses
+zlib | misrepresented | the origin of this software must not be misrepresented
+zlib | altered | altered source versions must be plainly marked as such
+unlicense | unencumbered | this is free and unencumbered software released into the public domain
+cc0-1.0 | affirmer | affirmer hereby overtly fully permanently irrevocably and unconditionally waives
+ofl-1.1 | font | neither the font software nor any of its individual components
+artistic-2.0 | establishes | this license establishes the terms under which a given free software package may be copied
+wtfpl | fuck | you just do what the fuck you want to
+"""
+_TEXT_STRENGTH = 0.9
+
 #: Forms of a notice with their strength, strongest first; {} stands for the licence's pattern.
 FORMS = [
     (1.0, r"(?:licensed|released|distributed|published|available|shared|offered|provided)(?: \w+){0,3} under"
@@ -133,12 +174,12 @@ class Rule:
     pattern: re.Pattern
 
 
-def build_rules(licenses: str = LICENSES) -> list[Rule]:
-    """All rules in priority order: by form, then by line."""
-    lines = [[part.strip() for part in line.split("|", 2)] for line in licenses.strip().splitlines()]
-    rules = []
-    for strength, form in FORMS:
-        for label, keyword, name in lines:
+def build_rules(licenses: str = LICENSES, texts: str = TEXTS) -> list[Rule]:
+    """All rules in priority order: sentences of licences, then names by form and by line."""
+    rules: list[Rule] = []
+    for lines, strength, form in [(texts, _TEXT_STRENGTH, "{}"), *((licenses, *form) for form in FORMS)]:
+        for line in lines.strip().splitlines():
+            label, keyword, pattern = (part.strip() for part in line.split("|", 2))
             rules.append(Rule(len(rules), label, keyword, strength,
-                              re.compile(r"(?<= )" + form.replace("{}", name) + r"(?= )")))
+                              re.compile(r"(?<= )" + form.replace("{}", pattern) + r"(?= )")))
     return rules

@@ -169,6 +169,25 @@ def test_license_names_joined_with_a_version(text, label):
     assert license_notices.Scanner().scan(text)["labels"] == label
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that", "bsd"),
+    ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+     "products derived from this software without", "bsd-3-clause"),
+    ('Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated '
+     'documentation files (the "Software"), to deal in the Software', "mit"),
+    ('Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated '
+     'documentation files (the "Software"), to deal with the Software', "ncsa"),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+     "granted, provided that", "isc"),
+    ('Unless required by applicable law or agreed to in writing, software distributed under the License is distributed '
+     'on an "AS IS" BASIS', "apache-2.0"),
+    ("GNU Lesser General Public License as published by the Free Software Foundation; either version 3", "gpl,lgpl-3.0"),
+    ("If a copy of the MPL was not distributed with this file, You can obtain one", "mpl-2.0"),
+    ("The origin of this software must not be misrepresented; you must not claim", "zlib")])
+def test_license_texts_without_their_title(text, labels):
+    assert license_notices.Scanner().scan(text)["labels"] == labels
+
+
 def test_archives_round_trip_and_revisits(spark):
     pages = [(1, "u", "same"), (2, "u", "same"), (3, None, None), (4, "a b", ""), (5, "u", "ünique"), (5, "u", "ünique")]
     files = web_archives.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"))
