@@ -1,8 +1,8 @@
 """WARC files: writing with payload deduplication, and a reader that salvages.
 
-Records are gzip members of their own.  Equal payloads are stored once; the
+Records are written as gzip members of their own.  Equal payloads are stored once; the
 other captures become revisit records.  The reader accepts members and plain
-records; after a failed check it looks for the next member or version line
+records, and members may hold many records; after a failed check it looks for the next member or version line
 that holds a valid record and reports the bytes between as a gap.
 """
 
@@ -53,9 +53,9 @@ def record(kind: str, record_id: str, url: str, payload: bytes, refers_to: str |
     return f"WARC/1.1\r\n{lines}\r\n".encode() + block + b"\r\n\r\n"
 
 
-def parse(data: bytes) -> dict:
-    """Fields of the record at the start of ``data``; raises ValueError if a check fails."""
-    found = _HEADER.match(data)
+def parse(data: bytes, start: int = 0) -> dict:
+    """Fields of the record at ``start`` of ``data``; raises ValueError if a check fails."""
+    found = _HEADER.match(data, start)
     if not found:
         raise ValueError("no version line and header")
     head = {}
@@ -74,7 +74,7 @@ def parse(data: bytes) -> dict:
     stated = re.search(rb"(?im)^content-length:\s*(\d+)", http)
     whole = head.get("warc-type") == "response"
     bare = lambda name: head[name].strip("<>") if name in head else None
-    return {"size": end + 4, "record_type": head.get("warc-type"), "record_id": bare("warc-record-id"),
+    return {"size": end + 4 - start, "record_type": head.get("warc-type"), "record_id": bare("warc-record-id"),
             "refers_to": bare("warc-refers-to"), "target_uri": head.get("warc-target-uri"),
             "payload_digest": digest(payload) if whole else head.get("warc-payload-digest", "").removeprefix("sha1:"),
             "payload_bytes": len(payload) if whole else int(stated[1]) if stated else None}
@@ -92,6 +92,34 @@ def _member(file: pa.NativeFile, at: int) -> tuple[bytes, int]:
     return b"".join(out), at - len(inflate.unused_data) - start
 
 
+def _records(data: bytes):
+    """Yield (record, None) or (None, error) over a member's content, in order.
+
+    Bytes without a valid record are one error each time; raises ValueError if
+    there is no valid record at all.
+    """
+    at, lost, why, some = 0, None, "", False
+    while at < len(data):
+        try:
+            found = parse(data, at)
+        except ValueError as e:
+            if lost is None:
+                lost, why = at, str(e)
+            at = data.find(_VERSION, at + 1)
+            if at < 0:
+                break
+            continue
+        if lost is not None:
+            yield None, f"bytes {lost} to {at} of the member's content: {why}"
+            lost = None
+        yield found, None
+        at, some = at + found["size"], True
+    if not some:
+        raise ValueError(why or "member is empty")
+    if lost is not None:
+        yield None, f"bytes {lost} to {len(data)} of the member's content: {why}"
+
+
 def _plain(file: pa.NativeFile, at: int) -> dict:
     """The uncompressed record at ``at``; reads on only as far as its stated length."""
     data = file.read_at(1 << 16, at)
@@ -114,17 +142,22 @@ def _next_start(file: pa.NativeFile, at: int, size: int) -> int:
 
 
 def salvage(file: pa.NativeFile):
-    """Yield (offset, length, record or None, error) over a whole archive, in order."""
+    """Yield (offset, length, record or None, error) over a whole archive, in order.
+
+    What a gzip member holds has the offset of the member; the first entry has
+    its length and the others 0, so lengths add up to the archive's size.
+    """
     size, at, lost, why = file.size(), 0, None, ""
     while at < size:
         try:
             head = file.read_at(8, at)
             if head.startswith(_MEMBER):
                 data, length = _member(file, at)
-                found = parse(data)
+                entries = _records(data)
+                first = next(entries)
             else:
-                found = _plain(file, at)
-                length = found["size"]
+                first, entries = (_plain(file, at), None), iter(())
+                length = first[0]["size"]
         except (ValueError, zlib.error) as e:
             if lost is None:
                 lost, why = at, str(e)
@@ -133,7 +166,9 @@ def salvage(file: pa.NativeFile):
         if lost is not None:
             yield lost, at - lost, None, why
             lost = None
-        yield at, length, found, None
+        yield at, length, *first
+        for entry in entries:
+            yield at, 0, *entry
         at += length
     if lost is not None:
         yield lost, size - lost, None, why

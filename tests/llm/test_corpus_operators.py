@@ -217,6 +217,17 @@ def test_reader_salvages_records_after_damage(packed):
     assert gaps[0] == (len(parts[0]), 4) and gaps[1][1] == len(parts[2]) and gaps[2][1] == len(parts[5]) - 20
 
 
+def test_reader_finds_every_record_of_a_member():
+    """The unreadable bytes below are made up."""
+    records = [web_archives.record("response", f"urn:page:{i}", "u", f"payload {i}".encode()) for i in range(4)]
+    squeeze = zlib.compressobj(6, zlib.DEFLATED, 31)
+    data = squeeze.compress(records[0] + records[1] + b"junk" + records[2] + b"rest") + squeeze.flush()
+    found = list(web_archives.salvage(pa.BufferReader(data + records[3])))
+    assert [f and f["record_id"] for _, _, f, _ in found] == ["urn:page:0", "urn:page:1", None, "urn:page:2", None, "urn:page:3"]
+    assert [bool(error) for *_, error in found] == [False, False, True, False, True, False]
+    assert sum(n for _, n, _, _ in found) == len(data) + len(records[3])
+
+
 def test_decontamination_finds_copies_and_new_parameters(spark):
     question = "If Anna buys 12 apples for 3 dollars and sells 5 apples to Peter, how many apples does Anna keep at home today?"
     other = "If Maria buys 40 apples for 9 dollars and sells 7 apples to Carlos, how many apples does Maria keep at home today?"
