@@ -142,7 +142,7 @@ def align_tokens(docs: DataFrame, definition: str, pieces: bytes) -> DataFrame:
     def run(batches):
         tokenizers = per_worker(Tokenizers, *shipped.value)
         for rows in batches:
-            for part in text_slices(rows, "text", 2 << 20):
+            for part in text_slices(rows, "text", 1 << 19):
                 yield _aligned(tokenizers, part.column("doc_id"), part.column("text").to_pylist())
 
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -150,9 +150,18 @@ def align_tokens(docs: DataFrame, definition: str, pieces: bytes) -> DataFrame:
                              "link_a array<int>, link_b array<int>"))
 
 
-def _pairs(rows: pa.RecordBatch) -> np.ndarray:
-    a, b = (rows.column(name).flatten().to_numpy().astype(np.int64) for name in ("link_a", "link_b"))
-    return a << 32 | b
+def _parts(batches, links: int = 1 << 20):
+    """Rows in slices of about ``links`` links (one row at least), each with the pairs of its links."""
+    for rows in batches:
+        ends, start = np.cumsum(rows.column("link_a").value_lengths().to_numpy()), 0
+        while start < rows.num_rows:
+            done = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, done + links, "right")))
+            part, start = rows.slice(start, stop - start), stop
+            pairs = part.column("link_a").flatten().to_numpy().astype(np.int64)
+            pairs <<= 32
+            pairs |= part.column("link_b").flatten().to_numpy()
+            yield part, pa.array(pairs)
 
 
 def pair_counts(links: DataFrame) -> DataFrame:
@@ -161,8 +170,8 @@ def pair_counts(links: DataFrame) -> DataFrame:
     ``best`` tells whether no other pair of the same id of B has more links.
     """
     def run(batches):
-        for rows in batches:
-            counted = pa.array(_pairs(rows)).value_counts()
+        for _, pairs in _parts(batches):
+            counted = pairs.value_counts()
             yield batch({"pair": counted.field("values"), "n": counted.field("counts")}, _COUNTS)
 
     counts = written(links.select("link_a", "link_b").mapInArrow(run, "pair long, n long")
@@ -185,8 +194,8 @@ def link_totals(links: DataFrame, counts: DataFrame, frequent: int = FREQUENT) -
 
     def run(batches):
         known, n, best = shipped.value
-        for rows in batches:
-            sizes, coded = rows.column("link_a").value_lengths().to_numpy(), pa.array(_pairs(rows)).dictionary_encode()
+        for rows, coded in _parts(batches):
+            sizes, coded = rows.column("link_a").value_lengths().to_numpy(), coded.dictionary_encode()
             pairs, where = coded.dictionary.to_numpy(), coded.indices.to_numpy()
             at = np.searchsorted(known, pairs)
             at[at == len(known)] = 0
