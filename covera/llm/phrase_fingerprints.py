@@ -10,19 +10,23 @@ the share of equal bins estimates the share of common phrases.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from covera.llm.near_duplicates import BINS, signature
-from covera.llm.shingles import mix
+from covera.llm.shingles import mix, span_hashes
 from covera.llm.tables import text_slices
 
+BINS = 128
+_SHIFT = np.uint64(64 - BINS.bit_length() + 1)
+_NONE = np.uint64(2**64 - 1)
 #: Hexadecimal digits kept of each bin's smallest hash.
 DIGITS = 4
-_BASE = np.uint64(0x9E3779B97F4A7C15)
+#: Phrases after which the dictionary starts anew, as compressors do to bound its memory.
+DICTIONARY = 1 << 18
 
 
 def phrase_ends(text: str) -> list[int]:
@@ -31,6 +35,8 @@ def phrase_ends(text: str) -> list[int]:
     for at, letter in enumerate(text, 1):
         phrase += letter
         if phrase not in seen:
+            if len(seen) == DICTIONARY:
+                seen.clear()
             seen.add(phrase)
             ends.append(at)
             phrase = ""
@@ -39,47 +45,49 @@ def phrase_ends(text: str) -> list[int]:
     return ends
 
 
-def phrase_hashes(text: str) -> np.ndarray:
-    """Distinct hashes of the phrases of ``text``, ascending."""
-    ends = np.array(phrase_ends(text))
-    sizes = np.diff(ends, prepend=0)
-    letters = mix(np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32).astype(np.uint64) + _BASE)
-    hashes, starts = np.zeros(len(ends), np.uint64), ends - sizes
-    order = np.argsort(-sizes, kind="stable")  # the phrases that still have a letter stand first
-    left = np.searchsorted(-sizes[order], -np.arange(sizes.max()), "left")
-    for k, n in enumerate(left.tolist()):
-        now = order[:n]
-        hashes[now] = mix(hashes[now] * _BASE + letters[starts[now] + k])
-    return np.unique(hashes)
+def signatures(hashes: np.ndarray, text_of: np.ndarray, texts: int) -> np.ndarray:
+    """Smallest hash in each bin for every text; an empty bin borrows from a bin that depends on its number."""
+    lowest = np.full(texts * BINS, _NONE)
+    np.minimum.at(lowest, text_of * BINS + (hashes >> _SHIFT).astype(np.int64), hashes)
+    empty = np.flatnonzero(lowest == _NONE)
+    out, attempt = lowest.copy(), 0
+    while len(empty):
+        attempt += 1
+        donor = (mix((empty % BINS).astype(np.uint64) * np.uint64(1_000_003) + np.uint64(attempt)) >> _SHIFT)
+        out[empty] = lowest[empty // BINS * BINS + donor.astype(np.int64)]
+        empty = empty[out[empty] == _NONE]
+    return out.reshape(texts, BINS)
 
 
-def fingerprint(text: str | None) -> str:
+def fingerprints(texts: list[str]) -> list[str]:
     """Four hexadecimal digits for each bin; an empty text has an empty fingerprint."""
-    if not text:
-        return ""
-    return (signature(phrase_hashes(text)) & np.uint64(0xFFFF)).astype(">u2").tobytes().hex()
+    held = [t for t in texts if t]
+    ends = [phrase_ends(t) for t in held]
+    begins = np.cumsum([0] + [len(t) for t in held])
+    text_of = np.repeat(np.arange(len(held)), list(map(len, ends)))
+    letters = np.frombuffer("".join(held).encode("utf-32-le", "replace"), np.uint32)
+    cuts = np.fromiter(chain.from_iterable(ends), np.int64, len(text_of)) + begins[text_of]
+    found = signatures(span_hashes(mix(letters + np.uint64(1)), cuts), text_of, len(held))
+    digits = iter((found & np.uint64(0xFFFF)).astype(">u2"))
+    return [next(digits).tobytes().hex() if t else "" for t in texts]
 
 
 def with_fingerprints(docs: DataFrame, texts: Sequence[str] = ("text",)) -> DataFrame:
     """``docs`` with each column of ``texts`` replaced by its fingerprint.
 
-    Equal texts have equal fingerprints; null counts as empty.  A text that
-    stands in the next row's columns again is not parsed again.
+    Equal texts have equal fingerprints; null counts as empty.
     """
     fields = ", ".join(f"`{f.name}` {'string' if f.name in texts else f.dataType.simpleString()}" for f in docs.schema)
 
     def run(batches):
-        last: dict[str | None, str] = {}
         for rows in batches:
-            for part in text_slices(rows, texts[0]):
-                found = {name: [] for name in texts}
-                for row in zip(*(part.column(name).to_pylist() for name in texts)):
-                    last = {t: last[t] if t in last else fingerprint(t) for t in row}
-                    for name, t in zip(texts, row):
-                        found[name].append(last[t])
+            for part in text_slices(rows, texts[0], 1 << 20):
+                held = {name: [t or "" for t in part.column(name).to_pylist()] for name in texts}
+                distinct = list(dict.fromkeys(chain.from_iterable(held.values())))
+                known = dict(zip(distinct, fingerprints(distinct)))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found[n], pa.string()) if n in found else part.column(n) for n in part.schema.names],
-                    part.schema.names)
+                    [pa.array([known[t] for t in held[n]], pa.string()) if n in held else part.column(n)
+                     for n in part.schema.names], part.schema.names)
 
     return docs.mapInArrow(run, fields)
 

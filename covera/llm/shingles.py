@@ -68,6 +68,20 @@ def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate(places)
 
 
+def span_hashes(codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for each of the neighbouring stretches that ``codes`` is cut into, given where they end."""
+    hashes, first, at = [], 0, 0
+    while first < len(ends):
+        last = max(first + 1, int(np.searchsorted(ends, at + _CHUNK, "right")))
+        part, stops = codes[at:int(ends[last - 1])], ends[first:last] - at
+        up, down = _power_tables(len(part) + 1)
+        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(part * up[:len(part)], dtype=np.uint64)))
+        starts = np.concatenate(([0], stops[:-1]))
+        hashes.append(mix((sums[stops] - sums[starts]) * down[starts]))
+        first, at = last, int(ends[last - 1])
+    return np.concatenate(hashes or [np.zeros(0, np.uint64)])
+
+
 def utf8_rows(column: pa.Array):
     """Each row of a string column as uint8 without copying; null gives an empty row."""
     column = column.cast(pa.large_string())

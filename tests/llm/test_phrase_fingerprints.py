@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from covera.llm.phrase_fingerprints import fingerprint, likeness, phrase_ends, phrase_hashes, with_fingerprints
+from covera.llm.phrase_fingerprints import fingerprints, likeness, phrase_ends, with_fingerprints
 
 
 def phrases(text: str) -> set[str]:
@@ -18,9 +18,6 @@ def made_up_text(rng: random.Random, words: int) -> str:
 
 def test_phrases_are_shortest_new_stretches():
     assert [phrase_ends(t) for t in ("a", "aaaaaa", "abababa")] == [[1], [1, 3, 6], [1, 2, 4, 7]]
-    rng = random.Random(2)
-    for text in [made_up_text(rng, 300), "🙂é" * 500, "a" * 10_000]:
-        assert len(phrase_hashes(text)) == len(phrases(text))
 
 
 def test_likeness_estimates_shared_phrases(spark):
@@ -44,7 +41,8 @@ def test_odd_rows(spark):
     rows = [(1, None, "x"), (2, "", "x"), (None, "same", "x"), (3, "same", "x"), (3, "é🙂", "x"), (4, "b" * 200_000, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, last string")
     found = with_fingerprints(docs).collect()
-    assert [(r.doc_id, r.text, r["last"]) for r in found] == [(i, fingerprint(t), x) for i, t, x in rows]
+    assert [(r.doc_id, r.text, r["last"]) for r in found] == [
+        (i, fingerprints([t or ""])[0], x) for i, t, x in rows]
     assert found[0].text == found[1].text == "" and found[2].text == found[3].text
     near = with_fingerprints(docs).withColumn("none", likeness("text", "''")).collect()
     assert [r.none for r in near] == [1.0, 1.0, 0.0, 0.0, 0.0, 0.0]
