@@ -52,3 +52,20 @@ def month_boundaries(start, end) -> Column:
     """Calendar month boundaries crossed from ``start`` to ``end`` (DATEs)."""
     s, e = _col(start), _col(end)
     return ((F.year(e) - F.year(s)) * 12 + (F.month(e) - F.month(s))).cast("int")
+
+
+def date_to_int(c) -> Column:
+    """``DATE`` to its ``yyyymmdd`` integer."""
+    c = _col(c)
+    return (F.year(c) * 10000 + F.month(c) * 100 + F.dayofmonth(c)).cast("int")
+
+
+def parse_date(c, pattern: str, latest_year: int = 2068) -> Column:
+    """Text to ``DATE`` by a pattern such as ``dd/MM/yy``; other text gives null.
+
+    Years of two digits fall in the hundred years up to ``latest_year``.
+    """
+    found = F.try_to_date(_col(c), pattern)
+    if "yy" in pattern and "yyy" not in pattern:
+        return F.when(F.year(found) > latest_year, F.add_months(found, -1200)).otherwise(found)
+    return found

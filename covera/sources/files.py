@@ -28,6 +28,48 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
             .option("mode", "FAILFAST").csv(path))
 
 
+def write_headerless(df: DataFrame, path: str, encoding: str = "ISO-8859-1") -> None:
+    """Comma-separated files without a header line; characters that ``encoding`` lacks become ``?``."""
+    (df.write.option("encoding", encoding).option("quote", '"').option("escape", '"').option("emptyValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+
+
+def read_headerless(spark: SparkSession, path: str, width: int, columns: dict[int, str],
+                    encoding: str = "ISO-8859-1") -> DataFrame:
+    """Chosen columns of comma-separated files without header, as text.
+
+    ``columns`` names the wanted positions, counted from 0, of rows with
+    ``width`` fields.  Quoted fields may hold line breaks, so a file is read by
+    one task; empty fields are null.
+    """
+    schema = ", ".join(f"`{columns.get(i, f'_{i}')}` string" for i in range(width))
+    return (spark.read.schema(schema).option("header", False).option("encoding", encoding).option("multiLine", True)
+            .option("quote", '"').option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False).option("maxCharsPerColumn", -1).option("mode", "FAILFAST")
+            .csv(path).select(*[f"`{name}`" for _, name in sorted(columns.items())]))
+
+
+def read_column_documents(spark: SparkSession, path: str, keys: dict[str, str], columns: dict[str, str],
+                          data: str = "data") -> DataFrame:
+    """Rows of JSON documents that hold a table column by column.
+
+    The field ``data`` of a document has the shape {column: {row number:
+    value}}.  Cells with one row number form a row, a missing cell is null.
+    ``keys`` are further fields, repeated on every row of their document; both
+    arguments map names to types.
+    """
+    cells = ", ".join(f"`{c}`: map<string, {t}>" for c, t in columns.items())
+    docs = (spark.read.schema(", ".join(f"`{k}` {t}" for k, t in keys.items()) + f", `{data}` struct<{cells}>").json(path)
+            .withColumn("_document", F.monotonically_increasing_id()))
+    values = F.explode(F.concat(*[F.expr(f"""transform(coalesce(map_entries(`{data}`.`{c}`), array()), e -> struct(
+        e.key AS row, {i} AS place, cast(e.value AS string) AS value))""") for i, c in enumerate(columns)]))
+    rows = docs.select("_document", *keys, values.alias("cell")).groupBy("_document", "cell.row").agg(
+        *[F.first(k).alias(k) for k in keys],
+        *[F.max(F.when(F.col("cell.place") == i, F.col("cell.value"))).cast(t).alias(c)
+          for i, (c, t) in enumerate(columns.items())])
+    return rows.select(*keys, *columns)
+
+
 def write_documents(df: DataFrame, path: str) -> None:
     """One JSON document per row (JSON lines)."""
     df.write.mode("overwrite").json(path)
