@@ -48,6 +48,30 @@ def test_byte_pairs_equal_the_library(spark):
     assert byte_pairs.encode_decode(empty(spark), definition).count() == 0
 
 
+def test_copies_within_one_template_are_linked(spark):
+    """Texts that the centre of a bucket is just too different from may still be copies of each other."""
+    rng = random.Random(9)
+    template, texts = [f"w{rng.randrange(10**6)}" for _ in range(404)], []
+    for _ in range(40):
+        text = list(template)
+        for i in rng.sample(range(404), 4):
+            text[i] = f"v{rng.randrange(10**6)}"
+        copy = list(text)
+        copy[rng.randrange(404)] = "x"
+        texts += [text, copy]
+    sets = [{tuple(t[i:i + 5]) for i in range(400)} for t in texts]
+    group = list(range(80))
+    for i in range(80):
+        for j in range(i):
+            both = len(sets[i] & sets[j])
+            if 100 * both >= 85 * (len(sets[i]) + len(sets[j]) - both):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    docs = documents(spark, [" ".join(t) for t in texts])
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs, threshold=85).collect()}
+    assert [found[i] for i in range(80)] == group
+
+
 @needs_tokenizers
 def test_token_counts_equal_a_whole_text_unigram_model(spark):
     scores = token_counts.piece_scores(os.path.join(TOKENIZERS, "piece_bpe_32k.model"))
