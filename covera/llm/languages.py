@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from covera.llm.samples import held_out, labelled_sample
-from covera.llm.tables import batch, text_slices
+from covera.llm.tables import batch, release_held, text_slices
 from covera.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -133,10 +133,12 @@ def in_known_language(docs: DataFrame, profiles: dict[str, list[int]], least: fl
     language was learned there is nothing to compare with and all rows stay.
     """
     def run(batches):
+        release_held()
         known = Profiles(profiles)
         for rows in batches:
-            found = [known.classify(t) for t in rows.column("text").to_pylist()]
-            yield rows.filter(pa.array([lang != UNKNOWN and score >= least for lang, score in found], pa.bool_()))
+            for part in text_slices(rows, "text"):
+                found = [known.classify(t) for t in part.column("text").to_pylist()]
+                yield part.filter(pa.array([lang != UNKNOWN and score >= least for lang, score in found], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema) if profiles else docs
 

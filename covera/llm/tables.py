@@ -46,18 +46,40 @@ def per_worker(make, *args):
     return _held[key]
 
 
-def probable_matches(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-    """Rows of ``rows`` whose ``key`` may occur in the column of the same name of ``wanted``.
+def release_held() -> None:
+    """Drop what ``per_worker`` keeps; steps that need no model call it, so that none waits beside their own data."""
+    _held.clear()
+
+
+_SLOTS = 1 << 17
 
-    A Bloom filter of at most 2**17 longs is broadcast whatever the size of
-    ``wanted``, so wide rows are left out before they are shuffled to an exact
-    join.  No match is lost; a full filter only lets more rows through.
+
+def _marked(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """``rows`` with ``_probable``: whether ``key`` may occur in the column of the same name of ``wanted``.
+
+    The Bloom filter behind it has at most 2**17 longs whatever the size of
+    ``wanted``.  No match is missed; a full filter only marks more rows.
     """
-    slot = F.pmod(F.xxhash64(key), F.lit(1 << 17)).alias("_slot")
+    slot = F.pmod(F.xxhash64(key), F.lit(_SLOTS)).alias("_slot")
     bit = F.expr(f"shiftleft(1L, cast(pmod(xxhash64({key}, 1), 64) as int))")
     bits = wanted.select(slot, bit.alias("_bit")).groupBy("_slot").agg(F.bit_or("_bit").alias("_bits"))
-    return (rows.withColumn("_slot", slot).join(F.broadcast(bits), "_slot")
-            .where(F.col("_bits").bitwiseAND(bit) != 0).drop("_slot", "_bits"))
+    return (rows.withColumn("_slot", slot).join(F.broadcast(bits), "_slot", "left")
+            .withColumn("_probable", F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))).drop("_slot", "_bits"))
+
+
+def probable_matches(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """Rows whose ``key`` may occur in ``wanted``: wide rows are left out before they are shuffled to an exact join."""
+    return _marked(rows, key, wanted).where("_probable").drop("_probable")
+
+
+def without(rows: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
+    """``rows`` whose ``key`` does not occur in ``dropped``; a null key stays.
+
+    Only rows that may occur there are shuffled and joined, all others pass.
+    """
+    marked, names = _marked(rows, key, dropped), rows.columns
+    unsure = marked.where("_probable").join(dropped.select(key).distinct(), key, "left_anti")
+    return marked.where("NOT _probable").select(names).unionByName(unsure.select(names))
 
 
 def text_slices(rows: pa.RecordBatch, column: str, limit: int = 8 << 20):

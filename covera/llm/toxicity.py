@@ -180,7 +180,8 @@ def without_toxic(docs: DataFrame, weights: dict[str, float], bias: float) -> Da
     def run(batches):
         model = per_worker(_model, shipped.value, bias)
         for rows in batches:
-            yield rows.filter(pa.array([model.score(t) < 0.5 for t in rows.column("text").to_pylist()], pa.bool_()))
+            for part in text_slices(rows, "text"):
+                yield part.filter(pa.array([model.score(t) < 0.5 for t in part.column("text").to_pylist()], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
 
