@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covera.llm import byte_pairs, decontamination, languages, near_duplicates, toxicity
-from covera.llm.tables import read_text, written
+from covera.llm.tables import read_text, without, written
 from covera.sources.tables import read_table
 
 
@@ -34,14 +34,14 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Rows that repeat a doc_id are one document and stay or go together; rows
     without a doc_id stay.
     """
-    dropped = near_duplicates.near_duplicates(docs, threshold=80).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    groups = written(near_duplicates.near_duplicates(docs, threshold=80).where("not kept").select("doc_id"), "copies")
+    return without(docs, "doc_id", groups)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the ``benchmark`` table."""
-    leaks = decontamination.contaminated(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    leaks = decontamination.contaminated(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id")
+    return without(docs, "doc_id", written(leaks, "leaks"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
