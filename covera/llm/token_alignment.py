@@ -13,6 +13,7 @@ number, travel to the tasks; the few links of other pairs are joined.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 from itertools import chain
@@ -105,7 +106,7 @@ def merge_path(a: np.ndarray, b: np.ndarray, piece: int = PIECE) -> tuple[np.nda
     return at_a[~common], at_b[~common], at_a[common], at_b[common] + 1
 
 
-def _aligned(tokenizers: Tokenizers, doc_ids: pa.Array, texts: list[str | None]) -> pa.RecordBatch:
+def _aligned(tokenizers: Tokenizers, doc_ids: pa.Array, texts: list[str | None], digest: bool) -> pa.RecordBatch:
     both = [tokenizers.encode(t) for t in texts]
     n_a, n_b = (np.array([len(x[k]) for x in both], np.int64) for k in (0, 1))
     a, b = (np.fromiter(chain.from_iterable(x[k] for x in both), np.int64, n.sum()) for k, n in ((0, n_a), (1, n_b)))
@@ -120,6 +121,8 @@ def _aligned(tokenizers: Tokenizers, doc_ids: pa.Array, texts: list[str | None])
     line[np.arange(len(b)) + cut_a[group_b]] = tokenizers.names[b + mark_b]
     ends_a, ends = np.cumsum(n_a), np.cumsum(n_a + n_b)
     groups = ["".join(line[e - n:e].tolist())[:-1] for e, n in zip(ends.tolist(), (n_a + n_b).tolist())]
+    if digest:
+        groups = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups]
     places = pa.array(np.append(0, np.searchsorted(link_a, ends_a)).astype(np.int32))
     return batch({"doc_id": doc_ids, "n_a": pa.array(n_a), "n_b": pa.array(n_b),
                   "n_groups": pa.array(np.diff(np.searchsorted(cut_a, ends_a, "right"), prepend=0)), "groups": groups,
@@ -127,13 +130,13 @@ def _aligned(tokenizers: Tokenizers, doc_ids: pa.Array, texts: list[str | None])
                   "link_b": pa.ListArray.from_arrays(places, pa.array(b[link_b].astype(np.int32)))}, _ALIGNED)
 
 
-def align_tokens(docs: DataFrame, definition: str, pieces: bytes) -> DataFrame:
+def align_tokens(docs: DataFrame, definition: str, pieces: bytes, digest: bool = False) -> DataFrame:
     """Both tokenizations of every row of ``docs`` (doc_id, text), cut into groups where both end.
 
     ``definition`` is the file of a byte-level tokenizer (A, which reads the
     text after a blank) and ``pieces`` a piece model (B, which adds the blank
-    itself).  Returns doc_id, n_a, n_b, n_groups, groups (``a1,a2|b1;a3|b2``)
-    and the ids of all overlapping token pairs in link_a and link_b.  Texts
+    itself).  Returns doc_id, n_a, n_b, n_groups, groups (``a1,a2|b1;a3|b2``,
+    or its SHA-256 with ``digest``) and the ids of all overlapping token pairs in link_a and link_b.  Texts
     that are null, empty or altered by a tokenizer have no tokens.  Special
     tokens inside a text are plain text.  Other columns are ignored.
     """
@@ -143,7 +146,7 @@ def align_tokens(docs: DataFrame, definition: str, pieces: bytes) -> DataFrame:
         tokenizers = per_worker(Tokenizers, *shipped.value)
         for rows in batches:
             for part in text_slices(rows, "text", 1 << 19):
-                yield _aligned(tokenizers, part.column("doc_id"), part.column("text").to_pylist())
+                yield _aligned(tokenizers, part.column("doc_id"), part.column("text").to_pylist(), digest)
 
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
             .mapInArrow(run, "doc_id long, n_a long, n_b long, n_groups long, groups string, "
@@ -230,10 +233,9 @@ def alignment_report(docs: DataFrame, definition: str, pieces: bytes, frequent:
     ``n_best`` counts links whose pair is the most frequent one of its id of B
     in the corpus, ``count_sum`` adds up the corpus-wide counts of all links.
     """
-    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
-    links = written(align_tokens(docs, definition, pieces)
-                    .select(F.monotonically_increasing_id().alias("row"), "doc_id", "n_a", "n_b", "n_groups", digest,
-                            "link_a", "link_b"), "token-links")
+    links = written(align_tokens(docs, definition, pieces, digest=True)
+                    .select(F.monotonically_increasing_id().alias("row"), "doc_id", "n_a", "n_b", "n_groups",
+                            F.col("groups").alias("groups_sha256"), "link_a", "link_b"), "token-links")
     totals = link_totals(links, written(pair_counts(links), "scored-pairs"), frequent)
     return links.join(totals, "row").select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
                                             "groups_sha256")
