@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from covera.operators import profile
+from covera.operators.relational import union_all
+from covera.session import fresh_path
 
 MAX_LEVELS = 100_000
 
@@ -26,51 +28,60 @@ def fit_levels(df: DataFrame, col: str, max_levels: int = MAX_LEVELS) -> list:
     return [r[0] for r in rows]
 
 
-def label_code(col: str, levels: Sequence) -> Column:
-    """0-based position of the value among ``levels``; null for null or unseen."""
-    pos = F.array_position(F.array(*[F.lit(v) for v in levels]), F.col(col))
-    return F.when(pos > 0, (pos - 1).cast("int"))
+def level_table(df: DataFrame, col: str, name: str = "code") -> DataFrame:
+    """Every distinct non-null value of ``col`` with its 0-based position in ascending order.
 
+    The values are sorted in ranges, so there may be any number of them; only
+    the sizes of the ranges are added up in one place.
+    """
+    path = fresh_path(df.sparkSession, "levels")
+    (df.select(F.col(col)).where(F.col(col).isNotNull()).distinct().repartitionByRange(col).sortWithinPartitions(col)
+     .withColumn("_at", F.monotonically_increasing_id()).write.parquet(path))
+    rows = df.sparkSession.read.parquet(path).withColumn("_range", F.shiftright("_at", 33))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy("_range").agg(F.min("_at").alias("_first"), F.count("*").alias("_n")).select(
+        "_range", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
+    return rows.join(F.broadcast(sizes), "_range").select(col, (F.col("_at") + F.col("_shift")).cast("int").alias(name))
 
-def indicator_array(col: str, levels: Sequence, prefix: str | None = None) -> Column:
-    """Array of ``struct(feature, value)`` with one 0/1 indicator per level."""
-    prefix = prefix or col
-    return F.array(*[F.struct(F.lit(f"{prefix}_{v}").alias("feature"),
-                              F.when(F.col(col) == F.lit(v), 1).otherwise(0).alias("value"))
-                     for v in levels])
 
+def with_codes(df: DataFrame, names: dict[str, str]) -> DataFrame:
+    """``df`` with the position of each column's value among its sorted levels; null for null."""
+    for col, name in names.items():
+        df = df.join(level_table(df, col, name), col, "left")
+    return df
 
-def one_hot_long(df: DataFrame, id_col: str, cols: Sequence[str], drop_first: bool = True,
-                 levels: dict[str, list] | None = None) -> DataFrame:
-    """``(id, feature, value)`` rows with ``<col>_<level>`` indicators."""
-    levels = levels or {c: fit_levels(df, c) for c in cols}
-    parts = []
-    for c in cols:
-        lv = levels[c][1:] if drop_first else levels[c]
-        if lv:
-            parts.append(indicator_array(c, lv))
-    if not parts:
-        return df.select(id_col, F.lit(None).cast("string").alias("feature"),
-                         F.lit(None).cast("int").alias("value")).limit(0)
-    arr = F.concat(*parts) if len(parts) > 1 else parts[0]
-    return df.select(id_col, F.explode(arr).alias("f")).select(id_col, "f.feature", "f.value")
 
+def one_hot_long(df: DataFrame, id_col: str, cols: Sequence[str], drop_first: bool = True) -> DataFrame:
+    """``(id, feature, value)``: one row per input row and level, named ``<col>_<level>``."""
+    levels = [level_table(df, c).where(F.col("code") >= int(drop_first)).select(
+        F.lit(i).alias("_place"), F.col(c).cast("string").alias("_level"), F.concat(F.lit(f"{c}_"), c).alias("feature"))
+        for i, c in enumerate(cols)]
+    held = F.array(*[F.col(c).cast("string") for c in cols])[F.col("_place")]
+    return (df.select(id_col, *cols).crossJoin(union_all(levels))  # the result has all these rows
+            .select(id_col, "feature", F.coalesce((held == F.col("_level")).cast("int"), F.lit(0)).alias("value")))
 
-def binary_bits(col: str, levels: Sequence) -> Column:
-    """Bits of the 1-based sorted ordinal, most significant first; null is 0."""
-    k = len(levels)
-    width = max(1, k.bit_length())
-    ordinal = F.coalesce(label_code(col, levels) + 1, F.lit(0))
-    return F.array(*[F.shiftright(ordinal, width - 1 - b).bitwiseAND(1).cast("int")
-                     for b in range(width)])
+
+def binary_bits(df: DataFrame, col: str, name: str = "bits") -> DataFrame:
+    """``df`` with the bits of the 1-based sorted ordinal of ``col``, most significant first; null is 0."""
+    levels = level_table(df, col, "_code")
+    width = max(1, levels.count().bit_length())
+    ordinal = F.coalesce(F.col("_code") + 1, F.lit(0))
+    bits = F.array(*[F.shiftright(ordinal, width - 1 - b).bitwiseAND(1).cast("int") for b in range(width)])
+    return df.join(levels, col, "left").select(*df.columns, bits.alias(name))
+
+
+def backward_difference(df: DataFrame, col: str) -> DataFrame:
+    """Each of the K sorted levels with its contrasts: ``-(K-j)/K`` for level i <= j, else ``j/K``."""
+    levels = level_table(df, col)
+    k = levels.count()
+    return levels.select(col, F.expr(f"""transform(filter(sequence(0, {k} - 1), j -> j > 0),
+        j -> CASE WHEN code < j THEN -({k} - j) / {k}D ELSE j / {k}D END)""").alias("contrasts"))
 
 
-def backward_difference_table(df: DataFrame, levels: Sequence):
-    """``(level, contrasts)`` for K sorted levels: ``-(K-j)/K`` if i <= j else ``j/K``."""
+def backward_difference_table(levels: Sequence) -> list[tuple]:
+    """The same for levels that are few enough to become model columns."""
     k = len(levels)
-    rows = [(lv, [(-(k - j) / k) if i <= j else (j / k) for j in range(1, k)])
-            for i, lv in enumerate(levels, start=1)]
-    return rows
+    return [(lv, [(-(k - j) / k) if i <= j else (j / k) for j in range(1, k)]) for i, lv in enumerate(levels, start=1)]
 
 
 def scaling_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -54,9 +54,10 @@ def item_similarity(signatures: DataFrame) -> DataFrame:
 def basket_scores(signatures: DataFrame, sim: DataFrame, k: int) -> DataFrame:
     """Top-``k`` unheld items per basket.
 
-    ``score(B, i) = sum_{j in B} S(i, j) / sum_j S(i, j)``; held items and
-    items with no similarity to the basket are left out.  Ties on the score
-    rounded to 6 decimals go to the smaller item.
+    ``score(B, i) = sum_{j in B} S(i, j) / sum_j S(i, j)``; held items are left
+    out.  Ties on the score rounded to 6 decimals go to the smaller item.
+    Items that share no user with the basket score 0; they fill the places
+    that better ones leave, so only the first few of them are ever needed.
     """
     sim_small = broadcast_if_small(sim, 1_000_000)
     totals = sim.groupBy("item_i").agg(F.sum("sim").alias("total"))
@@ -67,7 +68,15 @@ def basket_scores(signatures: DataFrame, sim: DataFrame, k: int) -> DataFrame:
               .where(~F.array_contains("basket", F.col("item_i")))
               .select("basket", F.col("item_i").alias("item"),
                       F.round(F.col("num") / F.col("total"), 6).alias("score"))
-              .where(F.col("score").isNotNull()))
+              .where(F.col("score") > 0))
+    found = scored.groupBy("basket").agg(F.collect_set("item").alias("found"))
+    short = signatures.join(found, "basket", "left").where(f"coalesce(size(found), 0) < {k}")
+    longest = signatures.agg(F.max(F.size("basket"))).first()[0] or 0
+    first = totals.select("item_i").orderBy("item_i").limit(longest + 2 * k).agg(
+        F.sort_array(F.collect_list("item_i")).alias("first"))
+    others = F.expr(f"slice(array_except(first, concat(basket, coalesce(found, array()))), 1, {k})")
+    scored = scored.unionByName(short.crossJoin(F.broadcast(first)).select(
+        "basket", F.explode(others).alias("item"), F.lit(0.0).alias("score")))
     w = Window.partitionBy("basket").orderBy(F.desc("score"), F.asc("item"))
     return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 

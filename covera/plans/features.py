@@ -101,8 +101,7 @@ def label_encode_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sorted-level integer codes of product, sex and BMI band."""
     mart = lapse_life_mart(Book(spark, base_dir)).cache()
     cols = {"product": "product_code", "sex": "sex_code", "bmi_band": "bmi_band_code"}
-    levels = {c: encode.fit_levels(mart, c) for c in cols}
-    return mart.select("policy_id", *[encode.label_code(c, levels[c]).alias(n) for c, n in cols.items()])
+    return encode.with_codes(mart.select("policy_id", *cols), cols).select("policy_id", *cols.values())
 
 
 def one_hot_encode_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -116,16 +115,13 @@ def binary_encode_job(spark: SparkSession, base_dir: str) -> DataFrame:
     lives = Book(spark, base_dir).raw("lives").select(
         key("policy_id").alias("policy_id"), key("life_no").alias("life_no"),
         key("occupation").alias("occupation"))
-    levels = encode.fit_levels(lives, "occupation")
-    return lives.select("policy_id", "life_no", encode.binary_bits("occupation", levels).alias("bits"))
+    return encode.binary_bits(lives, "occupation").select("policy_id", "life_no", "bits")
 
 
 def backward_difference_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Backward-difference contrasts of the sorted cover codes."""
     covers = Book(spark, base_dir).raw("covers").select(key("cover_code").alias("cover_code"))
-    levels = encode.fit_levels(covers, "cover_code")
-    rows = encode.backward_difference_table(covers, levels)
-    return spark.createDataFrame(rows, "cover_code string, contrasts array<double>")
+    return encode.backward_difference(covers, "cover_code")
 
 
 def scale_features_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -90,7 +90,7 @@ def encoded_premium_rows(book: Book):
     cols = {}
     for c in PREMIUM_CATEGORIES:
         levels = encode.fit_levels(x.where(~F.col("in_test")), c)
-        table = dict(encode.backward_difference_table(None, levels))
+        table = dict(encode.backward_difference_table(levels))
         for j in range(len(levels) - 1):
             name = f"{c}_bd{j + 1}"
             expr = None
@@ -111,22 +111,11 @@ def premium_pipeline(names, k: int) -> Pipeline:
         LinearRegression(featuresCol="features", labelCol="y", predictionCol="f")])
 
 
-def premium_fit(spark: SparkSession, base_dir: str, target: float = 0.99):
-    """Fit the premium pipeline on training rows.
-
-    ``k`` is the smallest number of components keeping ``target`` of the
-    variance.  After min-max scaling the 0/1-like contrast columns carry most
-    of the variance, and a 95% cut drops the sum-insured direction that
-    drives premiums; 99% keeps it.
-    """
+def premium_fit(spark: SparkSession, base_dir: str, components: int = 25):
+    """Fit the premium pipeline on training rows, with at most ``components`` principal components."""
     x, names = encoded_premium_rows(Book(spark, base_dir))
-    train = x.where(~F.col("in_test")).cache()
-    probe = premium_pipeline(names, len(names)).getStages()
-    pre = Pipeline(stages=probe[:4]).fit(train)
-    var = np.array(pre.stages[3].explainedVariance.toArray())
-    k = int(np.argmax(np.cumsum(var) >= target - 1e-12) + 1)
-    model = premium_pipeline(names, k).fit(train)
-    return model, x, k
+    k = min(components, len(names))
+    return premium_pipeline(names, k).fit(x.where(~F.col("in_test")).cache()), x, k
 
 
 def premium_model_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -23,9 +23,9 @@ s AS (SELECT dot.i, dot.j, d / (ni.nrm * nj.nrm) AS s
       FROM dot JOIN nr ni ON ni.i = dot.i JOIN nr nj ON nj.i = dot.j),
 tot AS (SELECT i, sum(s) AS t FROM s GROUP BY i),
 sc AS (SELECT h.client_id, s.i, sum(s.s) AS num FROM h JOIN s ON s.j = h.product GROUP BY 1, 2),
-f AS (SELECT sc.client_id, sc.i AS product, round(num / t, 6) AS score
-      FROM sc JOIN tot ON tot.i = sc.i
-      WHERE NOT EXISTS (SELECT 1 FROM h WHERE h.client_id = sc.client_id AND h.product = sc.i)),
+f AS (SELECT n.client_id, tot.i AS product, round(coalesce(num, 0) / t, 6) AS score
+      FROM n CROSS JOIN tot LEFT JOIN sc ON sc.client_id = n.client_id AND sc.i = tot.i
+      WHERE NOT EXISTS (SELECT 1 FROM h WHERE h.client_id = n.client_id AND h.product = tot.i)),
 r AS (SELECT *, row_number() OVER (PARTITION BY client_id ORDER BY score DESC, product) AS rank
       FROM f WHERE score IS NOT NULL)
 SELECT client_id, product, score, CAST(rank AS INTEGER) AS rank FROM r WHERE rank <= 3
