@@ -3,6 +3,7 @@ splits, folds, rebalancing and univariate feature selection."""
 
 from __future__ import annotations
 
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -187,6 +188,27 @@ def preprocess(df: DataFrame, id_col: str, numbers, categories, fit_on: DataFram
         id_col, "f.feature", "f.value")
 
 
+def fitted_preprocessing(train: DataFrame, numbers, categories) -> tuple[SQLTransformer, list[str]]:
+    """The same preparation as a stage that can be saved with a model, and the names of the columns it adds.
+
+    Medians, means, deviations and levels of ``train`` are part of the stage,
+    so it prepares rows that come later exactly like the training rows.
+    """
+    median = profile.column_quantiles(train, numbers, [0.5], ["med"]).first()
+    filled = {c: f"coalesce(cast(`{c}` AS double), {float(median[f'{c}__med'] or 0.0)!r}D)" for c in numbers}
+    moments = train.agg(*[F.expr(f"{f}({x})").alias(f"{f}_{c}") for c, x in filled.items()
+                          for f in ("avg", "stddev_pop")]).first()
+    cells = [f"({x} - {moments[f'avg_{c}']!r}D) / {moments[f'stddev_pop_{c}']!r}D" if moments[f"stddev_pop_{c}"] else "0D"
+             for c, x in filled.items()]
+    for c in categories:
+        for level in encode.fit_levels(train.select(F.coalesce(c, F.lit("missing")).alias(c)), c):
+            text = level.replace("\\", "\\\\").replace("'", "\\'")
+            cells.append(f"CASE WHEN coalesce(`{c}`, 'missing') = '{text}' THEN 1D ELSE 0D END")
+    names = [f"c{i}" for i in range(len(cells))]
+    columns = ", ".join(f"{cell} AS {name}" for cell, name in zip(cells, names))
+    return SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"), names
+
+
 def preprocess_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
     mart = agent_churn_mart(Book(spark, base_dir)).cache()
     return preprocess(mart, "agent_id", AGENT_NUMBERS, AGENT_CATEGORIES)
