@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -85,8 +84,3 @@ def table_path(spark: SparkSession, name: str, source: str | None = None) -> str
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, never used location under the shared root (one per run)."""
     return f"{shared_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_scratch() -> str:
-    """Scratch folder for local tests only."""
-    return tempfile.mkdtemp(prefix="covera-scratch-", dir=os.environ.get("TMPDIR"))
