@@ -78,7 +78,7 @@ def backward_difference(df: DataFrame, col: str) -> DataFrame:
         j -> CASE WHEN code < j THEN -({k} - j) / {k}D ELSE j / {k}D END)""").alias("contrasts"))
 
 
-def backward_difference_table(levels: Sequence) -> list[tuple]:
+def backward_difference_table(df: DataFrame | None, levels: Sequence) -> list[tuple]:
     """The same for levels that are few enough to become model columns."""
     k = len(levels)
     return [(lv, [(-(k - j) / k) if i <= j else (j / k) for j in range(1, k)]) for i, lv in enumerate(levels, start=1)]

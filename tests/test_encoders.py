@@ -25,7 +25,7 @@ def test_indicators_and_contrasts(spark):
     assert long == {(i, f): int((i, f) in {(1, "p_b"), (4, "p_c"), (3, "q_y")})
                     for i in range(1, 5) for f in ("p_b", "p_c", "q_y")}
     table = {r.p: r.contrasts for r in encode.backward_difference(rows, "p").collect()}
-    assert table == dict(encode.backward_difference_table(["a", "b", "c"]))
+    assert table == dict(encode.backward_difference_table(None, ["a", "b", "c"]))
     assert encode.backward_difference(rows.where("p = 'a'"), "p").first().contrasts == []
 
 
