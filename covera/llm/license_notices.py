@@ -8,6 +8,7 @@ is not reported as the GPL as well.  Three base phrases are always counted.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 
 import ahocorasick
 import pyarrow as pa
@@ -65,10 +66,15 @@ class Scanner:
     def detect(self, line: str, keywords: set[str]) -> list[tuple]:
         """(rule, start, end) of the detections that no stronger one contains."""
         kept: list[tuple] = []
+        starts, ends = [], []  # intervals that no other contains; both ascend
         for rule in sorted((r for k in keywords for r in self.by_keyword[k]), key=lambda r: r.priority):
             for m in rule.pattern.finditer(line):
-                if not any(a <= m.start() and m.end() <= b for _, a, b in kept):
-                    kept.append((rule, m.start(), m.end()))
+                at = bisect_right(starts, m.start())
+                if at and ends[at - 1] >= m.end():
+                    continue
+                kept.append((rule, m.start(), m.end()))
+                first, last = bisect_left(starts, m.start()), bisect_right(ends, m.end())
+                starts[first:last], ends[first:last] = [m.start()], [m.end()]
         return kept
 
 
