@@ -24,8 +24,6 @@ from covera.llm.tables import Recent, batch, per_worker, text_slices, written
 from covera.sources.tables import read_table
 
 WINDOW = 8
-#: Window hashes of a benchmark that are sent to every task at most (32 MB).
-MOST_SHIPPED = 4_000_000
 
 UNITS = frozenset("""
 mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams ounce ounces pound pounds ton tons tonne
@@ -125,17 +123,38 @@ def _inside(flags: np.ndarray, width: int) -> np.ndarray:
 
 
 class Wanted:
-    """Membership in an ascending array of hashes; a table of their leading bits answers most questions."""
+    """Bloom filter of hashes: 2**20 words of 64 bits (8 MB), however many hashes there are.
 
-    def __init__(self, hashes: np.ndarray):
-        self.hashes, self.marks = hashes, np.zeros(1 << 20, bool)
-        self.marks[hashes >> np.uint64(44)] = True
+    A hash sets two bits; 20 of its own bits name the word and the next 6 the
+    bit in it.  No hash is missed, and a fuller filter only lets more others
+    pass.
+    """
+
+    PROBES = ((44, 38), (18, 12))  # how far to shift a hash for the word and for the bit
+
+    def __init__(self, words: np.ndarray):
+        self.words = words
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str) -> Wanted:
+        """The filter of a column of longs; Spark sets the bits, so at most 2**20 words are collected."""
+        probes = [f"""struct(shiftrightunsigned({column}, {word}) & {(1 << 20) - 1} as word,
+                             shiftleft(1L, cast(shiftrightunsigned({column}, {bit}) & 63 as int)) as bit)"""
+                  for word, bit in cls.PROBES]
+        found = (rows.select(F.explode(F.expr(f"array({', '.join(probes)})")).alias("p"))
+                 .groupBy("p.word").agg(F.bit_or("p.bit").alias("bits")).toArrow())
+        words = np.zeros(1 << 20, np.uint64)
+        words[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+        return cls(words)
 
     def places(self, found: np.ndarray) -> np.ndarray:
-        """Where ``found`` has one of the hashes."""
-        maybe = np.flatnonzero(self.marks[found >> np.uint64(44)])
-        some = found[maybe]
-        return maybe[self.hashes[np.minimum(np.searchsorted(self.hashes, some), len(self.hashes) - 1)] == some]
+        """Where ``found`` may have one of the hashes."""
+        at = np.arange(len(found))
+        for word, bit in self.PROBES:
+            some = found[at]
+            words = self.words[(some >> np.uint64(word)) & np.uint64((1 << 20) - 1)]
+            at = at[(words >> ((some >> np.uint64(bit)) & np.uint64(63)) & np.uint64(1)).astype(bool)]
+        return at
 
 
 def template_windows(rows: DataFrame, width: int, sizes: list[int] | None = None, wanted=None) -> DataFrame:
@@ -145,12 +164,12 @@ def template_windows(rows: DataFrame, width: int, sizes: list[int] | None = None
     asks for the windows of each of these sizes instead.  A window with
     capitalised sentence openers has a row for each reading of them, as words
     and as names; ``plain`` is its hash with words, and ``literal`` says that
-    this holds values.  ``wanted``, a broadcast ascending array of hashes,
-    keeps only rows with one of them.
+    this holds values.  ``wanted``, a broadcast filter, keeps only rows whose
+    hash may be in it.
     """
     def run(batches):
         templates = per_worker(Templates)
-        among = Wanted(wanted.value) if wanted else None
+        among = wanted.value if wanted else None
         for b in batches:
             for part in text_slices(b, "text"):
                 out: dict[str, list] = {f.name: [] for f in _WINDOWS}
@@ -213,15 +232,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW, lea
               .groupBy("item_id").agg(F.count("*").alias("windows"), F.count_if(~F.col("literal")).alias("templates"),
                                       F.max("end").alias("span")))
     sizes = sorted(r[0] for r in items.select("size").distinct().collect())
+    if not sizes:
+        return spark.createDataFrame([], "doc_id long, item_id long, coverage double, agreement double, exact boolean")
     items = items.drop("size")
-    keys = items.select("hash").distinct()
-    wanted = None
-    if keys.limit(MOST_SHIPPED + 1).count() <= MOST_SHIPPED:
-        found = np.array([r[0] for r in keys.collect()], np.int64).view(np.uint64)
-        if not len(found):
-            return spark.createDataFrame([], "doc_id long, item_id long, coverage double, agreement double, "
-                                             "exact boolean")
-        wanted = spark.sparkContext.broadcast(np.sort(found))
+    wanted = spark.sparkContext.broadcast(Wanted.of(items, "hash"))
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
     windows = template_windows(texts.where("id is not null and text is not null"), width, sizes, wanted)
     windows = windows.withColumnsRenamed({"id": "doc_id", "slots": "values", "plain": "words"}).drop("size", "literal")
