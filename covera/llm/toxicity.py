@@ -139,12 +139,15 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 4000,
 
     Both bounds keep the sample that reaches the driver under 20 MB.  Labels
     stay in their natural proportion, so scores are calibrated; a document
-    with several labels counts as toxic if one says so.
+    with several labels counts as toxic if one says so.  The rows are drawn by
+    id, and only the texts of those drawn leave their partition.
     """
     marks = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic in (0, 1)")
-    known = (docs.select("doc_id", "text").where(F.length("text") <= longest)
-             .join(marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id").withColumn("all", F.lit(1)))
-    rows = labelled_sample(known, "all", sample).groupBy("text").agg(F.max("toxic").alias("toxic")).collect()
+    short = docs.select("doc_id", "text").where(F.length("text") <= longest)
+    known = (short.join(marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id")
+             .withColumn("all", F.lit(1)))
+    drawn = labelled_sample(known, "all", sample).select("doc_id", "toxic").distinct()
+    rows = short.join(F.broadcast(drawn), "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic")).collect()
     rows.sort(key=lambda r: r["text"])
     return train([r["text"] for r in rows], [r["toxic"] for r in rows])
 
