@@ -61,23 +61,46 @@ def _suffix(a: np.ndarray) -> np.ndarray:
     return np.cumsum(a[::-1], axis=0)[::-1]
 
 
+def tie_sums(a: float, n: int, head: int = 64) -> tuple[float, float, float]:
+    """Sums of ``log x``, ``1 / x`` and ``1 / x**2`` over ``x = a, a - 1, ..., a - n + 1``, all positive.
+
+    The smallest ``head`` terms are added one by one, the rest by the
+    Euler-Maclaurin formula, so a tie of a billion events costs as much as one
+    of a hundred.
+    """
+    low = a - n + 1 + np.arange(min(n, head))
+    sums = np.array([np.log(low).sum(), (1 / low).sum(), (1 / low ** 2).sum()])
+    if n > head:
+        x, y, m = a - n + 1 + head, a, n - head - 1  # the rest runs from x up to y
+        growth = math.log1p(m / x)
+        sums += (m * math.log(y) + x * growth - m, growth, m / (x * y))
+        sums += ((math.log(x) + math.log(y)) / 2, (1 / x + 1 / y) / 2, (1 / x ** 2 + 1 / y ** 2) / 2)
+        sums += np.array([1 / y - 1 / x, 1 / x ** 2 - 1 / y ** 2, 2 / x ** 3 - 2 / y ** 3]) / 12
+        sums -= np.array([2 / y ** 3 - 2 / x ** 3, 6 / x ** 4 - 6 / y ** 4, 24 / x ** 5 - 24 / y ** 5]) / 720
+    return tuple(sums.tolist())
+
+
 def efron_terms(t, s0, e0, d, s1, e1, xs, s2, e2, beta_c):
-    """Log partial likelihood, gradient and Hessian (Efron), centred covariates."""
+    """Log partial likelihood, gradient and Hessian (Efron), centred covariates.
+
+    The l-th of d tied events faces the risk ``r0 - l / d * e0``, which is
+    ``e0 / d`` times ``a - l`` with ``a = d * r0 / e0``; every sum over a tie
+    follows from the three of ``tie_sums``.
+    """
     r0, r1, r2 = _suffix(s0), _suffix(s1), _suffix(s2)
     p = s1.shape[1]
     ll, grad, hess = 0.0, np.zeros(p), np.zeros((p, p))
     for k in np.nonzero(d > 0)[0]:
-        dk = int(d[k])
-        ll += float(xs[k] @ beta_c)
-        grad += xs[k]
-        for l in range(dk):
-            f = l / dk
-            den = r0[k] - f * e0[k]
-            num1 = r1[k] - f * e1[k]
-            num2 = r2[k] - f * e2[k]
-            ll -= math.log(den)
-            grad -= num1 / den
-            hess -= num2 / den - np.outer(num1, num1) / (den * den)
+        n, unit = int(d[k]), e0[k] / d[k]
+        logs, inverse, squares = tie_sums(max(r0[k] / unit, d[k]), n)
+        inverse, squares = inverse / unit, squares / unit ** 2
+        mean, mean2 = e1[k] / e0[k], e2[k] / e0[k]  # of the events themselves
+        rest, rest2 = r1[k] - mean * r0[k], r2[k] - mean2 * r0[k]
+        cross = np.outer(mean, rest)
+        ll += float(xs[k] @ beta_c) - logs - n * math.log(unit)
+        grad += xs[k] - n * mean - inverse * rest
+        hess -= (n * mean2 + inverse * rest2 - n * np.outer(mean, mean) - inverse * (cross + cross.T)
+                 - squares * np.outer(rest, rest))
     return ll, grad, hess
 
 
