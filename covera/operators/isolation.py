@@ -1,8 +1,8 @@
 """Isolation forest: trees grown per group, scoring per Arrow batch.
 
-Each tree's sample is drawn by hash: rows pass a per-tree hash threshold
-sized for a few times the sample, and the smallest hashes are kept, so only
-about ``3 x sample`` rows per tree ever leave their partition.  Trees are
+The trees' samples come from one pool, drawn by hash and a few times as large
+as all samples together; a smaller table is the pool itself.  Each tree then
+takes the pool rows with the smallest hashes of its own.  Trees are
 grown in ``applyInPandas`` (one group per tree), collected (trees x at most
 ``2^(depth+1)`` nodes, bounded) and broadcast; every row is then scored in
 ``mapInPandas`` with NumPy.
@@ -56,9 +56,11 @@ def fit_trees(df: DataFrame, id_col: str, cols, trees: int = 100, sample: int =
               max_depth: int | None = None, seed: int = 42) -> list:
     max_depth = max_depth if max_depth is not None else int(math.ceil(math.log2(sample)))
     n = df.count()
-    keep = min(1.0, 3.0 * sample / max(n, 1))
+    drawn = F.abs(F.xxhash64(F.col(id_col).cast("string"), F.lit("pool"), F.lit(seed))) / F.lit(float(2 ** 63))
+    pool = df.where(drawn < 4.0 * trees * sample / max(n, 1))
+    keep = 3.0 * sample / max(min(n, 4 * trees * sample), 1)
     tid = F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree")
-    x = df.select(id_col, *cols, tid)
+    x = pool.select(id_col, *cols, tid)
     h = F.abs(F.xxhash64(F.col(id_col).cast("string"), F.col("tree"), F.lit(seed))) / F.lit(float(2 ** 63))
     x = x.withColumn("_h", h).where(F.col("_h") < keep)
     w = Window.partitionBy("tree").orderBy("_h")

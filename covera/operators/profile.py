@@ -201,18 +201,18 @@ def histogram(df: DataFrame, value: str, bins: int, by: str) -> DataFrame:
 def gaussian_kde(df: DataFrame, value: str, by: str, grid: Sequence[float]) -> DataFrame:
     """Gaussian kernel density on a fixed grid per group.
 
-    Bandwidth ``1.06 s n^(-1/5)`` (Silverman) per group.  Each row meets each
-    grid point once (a fixed, small grid), and the sum is a plain aggregate.
+    Bandwidth ``1.06 s n^(-1/5)`` (Silverman) per group.  Equal values are
+    counted first, so each distinct value, not each row, meets the grid points.
     """
     data = _grouped(df, [by])
     stats = data.groupBy(_G).agg(F.count(value).alias("_n"), F.stddev_samp(value).alias("_s"))
     stats = stats.withColumn("_h", 1.06 * F.col("_s") * F.pow(F.col("_n"), -0.2))
     g = F.array(*[F.lit(float(v)) for v in grid])
-    x = data.join(stats, _G)
+    x = data.groupBy(_G, by, value).agg(F.count("*").alias("_c")).join(stats, _G)
     z = (F.col("grid") - F.col(value)) / F.col("_h")
-    pts = x.select(_G, by, value, "_n", "_h", F.explode(g).alias("grid"))
+    pts = x.select(_G, by, value, "_c", "_n", "_h", F.explode(g).alias("grid"))
     dens = pts.groupBy(_G, "grid").agg(F.first(by).alias(by),
-        (F.sum(F.exp(-0.5 * z * z)) / (F.first("_n") * F.first("_h") * math.sqrt(2 * math.pi)))
+        (F.sum(F.col("_c") * F.exp(-0.5 * z * z)) / (F.first("_n") * F.first("_h") * math.sqrt(2 * math.pi)))
         .alias("density"))
     return dens.select(by, "grid", "density")
 
