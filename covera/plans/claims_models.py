@@ -105,12 +105,13 @@ def claim_fraud_detection_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def _svc(x: DataFrame, features: str = "features"):
+def _svc(x: DataFrame, features: str = "features", standardise: bool = True, penalty: float = 1.0):
+    """Margins of the ``in_test`` rows by a machine trained on the others, with C = 1 / ``penalty``."""
     train, test = x.where(~F.col("in_test")), x.where("in_test")
     train = models.balanced_weights(train, "fraud_flag")
     n = train.count()
     svc = LinearSVC(featuresCol=features, labelCol="label", weightCol="weight",
-                    regParam=1.0 / max(n, 1), maxIter=50).fit(train)
+                    regParam=penalty / max(n, 1), maxIter=50, standardization=standardise).fit(train)
     scored = svc.transform(test).withColumn("margin", vector_to_array("rawPrediction")[1])
     return scored.select("claim_id", "margin", (F.col("margin") > 0).cast("int").alias("predicted"))
 
@@ -147,10 +148,33 @@ def random_fourier_features(x: DataFrame, cols, dim: int = 256, gamma: float | N
 
 
 def kernel_svc_fit_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """RBF-kernel SVM approximated by 256 random Fourier features."""
+    """RBF-kernel SVM approximated by 256 random Fourier features.
+
+    The features stay on their own scale: their inner products are the kernel,
+    and scaling each to unit variance would all but remove the penalty.  The
+    penalty is chosen on training rows alone.
+    """
     x, names = prepared(spark, base_dir)
-    z = random_fourier_features(x, names, dim=256)
-    return _svc(z.cache())
+    z = random_fourier_features(x, names, dim=256).cache()
+    return _svc(z, standardise=False, penalty=kernel_penalty(z.where(~F.col("in_test"))))
+
+
+def kernel_penalty(train: DataFrame, candidates=(1.0, 10.0, 100.0)) -> float:
+    """The strongest penalty whose balanced accuracy on a held-back 40% of ``train`` is within one standard error
+    of the best; 1 if a class is missing there."""
+    split = train.withColumn("in_test", unit_hash(F.col("claim_id").cast("string"), 7) < 0.4)
+    labels = split.select("claim_id", "fraud_flag")
+    found = []
+    for penalty in candidates:
+        right = (_svc(split, standardise=False, penalty=penalty).join(labels, "claim_id").groupBy("fraud_flag")
+                 .agg(F.avg((F.col("predicted") == F.col("fraud_flag")).cast("int")).alias("share"),
+                      F.count("*").alias("n")).collect())
+        if len(right) < 2:
+            return 1.0
+        error = math.sqrt(sum(r["share"] * (1 - r["share"]) / r["n"] for r in right)) / 2
+        found.append((sum(r["share"] for r in right) / 2, error, penalty))
+    best, error, _ = max(found)
+    return max(penalty for accuracy, _, penalty in found if accuracy >= best - error)
 
 
 def cluster_centroid_undersample_job(spark: SparkSession, base_dir: str) -> DataFrame:
