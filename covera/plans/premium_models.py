@@ -9,7 +9,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.feature import PCA, MinMaxScaler, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.tuning import TrainValidationSplit
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -171,11 +171,12 @@ def svr_fit_job(spark: SparkSession, base_dir: str, epsilon: float = 0.1, c: flo
     return pred.select("policy_id", "cover_code", F.col("y").alias("actual"), "predicted")
 
 
-def forest_regressor_fit_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def forest_regressor_fit_job(spark: SparkSession, base_dir: str, folds: int = 5) -> DataFrame:
     """Random forest of log claim amount on product, line, days and sum insured.
 
-    Depth (0: the mean alone) is chosen on held-back training rows: deep trees fit noise where
-    the columns explain little of the amount.
+    Depth is chosen by cross-validation on training rows: the smallest whose error lies within
+    one standard error of the best.  Deep trees fit noise where the columns explain little of the
+    amount; depth 0 predicts the training mean.
     """
     book = Book(spark, base_dir)
     claims = book.claims().where(F.col("amount") > 0)
@@ -198,7 +199,11 @@ def forest_regressor_fit_job(spark: SparkSession, base_dir: str) -> DataFrame:
                       handleInvalid="keep"),
         VectorAssembler(inputCols=["product_i", "line_i", "days", "si"], outputCol="features"),
         forest])
-    model = TrainValidationSplit(estimator=pipe, estimatorParamMaps=[{forest.maxDepth: d} for d in (0, 1, 3, 8)],
-                                 evaluator=RegressionEvaluator(labelCol="y"), seed=42).fit(train)
-    out = model.transform(x.where("in_test"))
+    depths = [{forest.maxDepth: d, forest.bootstrap: d > 0} for d in (0, 1, 3, 8)]
+    search = CrossValidator(estimator=pipe, estimatorParamMaps=depths, numFolds=folds, seed=42,
+                            evaluator=RegressionEvaluator(labelCol="y")).fit(train)
+    best = int(np.argmin(search.avgMetrics))
+    most = search.avgMetrics[best] + search.stdMetrics[best] / folds ** 0.5
+    chosen = next(p for p, error in zip(depths, search.avgMetrics) if error <= most)
+    out = pipe.fit(train, chosen).transform(x.where("in_test"))
     return out.select("claim_id", F.col("y").alias("actual"), F.col("prediction").alias("predicted"))
