@@ -133,10 +133,9 @@ def adf(y: Sequence[float]) -> dict:
     y = np.asarray(y, dtype=float)
     n = len(y)
     failed = {"stat": None, "p_value": None, "lags": None, "n_obs": None, "status": "failed"}
-    if n < 6:
-        return failed
     maxlag = int(math.ceil(12 * (n / 100.0) ** 0.25))
-    maxlag = max(0, min(maxlag, (n - 1) // 2 - 2))
+    if maxlag >= n - 1:  # no row has all these lags
+        return failed
     best = None
     for p in range(maxlag + 1):
         target, X = _adf_design(y, p, maxlag)

@@ -63,10 +63,13 @@ PROTO_NUMBERS = ["elapsed_days", "amount_paid"]
 PROTO_CATEGORIES = ["sex", "marital", "entry_age_band", "amount_band"]
 
 
-def kprototypes_segments_job(spark: SparkSession, base_dir: str, k: int = 4, rounds: int = 20
-                             ) -> DataFrame:
+def kprototypes_segments_job(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
     """k-prototypes: squared distance on z-scored numbers plus gamma per
-    categorical mismatch; prototypes are member means and modes."""
+    categorical mismatch; prototypes are member means and modes.
+
+    Rounds go on until the prototypes stay as they are.  Each lowers the total
+    cost, so they end; a round is one aggregation by cluster and categories.
+    """
     mart = churn_mart(Book(spark, base_dir))
     st = mart.agg(*[F.avg(F.col(c).cast("double")).alias(f"m_{c}") for c in PROTO_NUMBERS],
                   *[F.stddev_pop(F.col(c).cast("double")).alias(f"s_{c}") for c in PROTO_NUMBERS]
@@ -91,25 +94,18 @@ def kprototypes_segments_job(spark: SparkSession, base_dir: str, k: int = 4, rou
                                      for i, cst in enumerate(out)]))
         return best
 
-    previous = None
-    for _ in range(rounds):
-        best = costs(protos)
-        assigned = x.withColumn("_b", best).select("*", F.col("_b.i").alias("cluster")).drop("_b")
-        means = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in PROTO_NUMBERS]).collect()
-        new = {r["cluster"]: [r[c] for c in PROTO_NUMBERS] for r in means}
-        modes = {}
-        for c in PROTO_CATEGORIES:
-            for r in profile.mode(assigned, c, by=["cluster"]).collect():
-                modes.setdefault(r["cluster"], {})[c] = r["mode"]
-        updated = []
-        for i, (nums, cats) in enumerate(protos):
-            if i in new:
-                updated.append((new[i], [modes[i][c] for c in PROTO_CATEGORIES]))
-            else:
-                updated.append((nums, cats))
-        if updated == previous:
-            break
-        previous = protos = updated
+    settled = False
+    while not settled:
+        cells = (x.withColumn("cluster", costs(protos)["i"]).groupBy("cluster", *PROTO_CATEGORIES)
+                 .agg(F.count("*").alias("n"), *[F.sum(c).alias(c) for c in PROTO_NUMBERS]).toPandas())
+        updated = list(protos)
+        for i, own in cells.groupby("cluster"):
+            modes = [own.groupby(c)["n"].sum().idxmax() for c in PROTO_CATEGORIES]  # ties: the smallest
+            updated[i] = ([own[c].sum() / own["n"].sum() for c in PROTO_NUMBERS], modes)
+        # Sums may differ in their last digits from run to run.
+        settled = all(a[1] == b[1] and np.allclose(a[0], b[0], rtol=1e-10, atol=1e-10)
+                      for a, b in zip(protos, updated))
+        protos = updated
     best = costs(protos)
     return x.withColumn("_b", best).select("client_id", F.col("_b.i").cast("int").alias("cluster"),
                                            F.col("_b.c").alias("cost"))
