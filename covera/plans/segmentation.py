@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covera.functions.dates import completed_years
-from covera.operators import cluster, profile
+from covera.operators import cluster, models, profile
 from covera.plans import feedback as fb
 from covera.plans.marts import Book, churn_mart, net_profit
 
@@ -31,12 +31,12 @@ def value_features(book: Book) -> DataFrame:
 
 def kmeans_elbow_job(spark: SparkSession, base_dir: str, max_k: int = 10, starts: int = 10
                      ) -> DataFrame:
-    x = cluster.assemble(value_features(Book(spark, base_dir)), VALUE_FEATURES).cache()
+    x = models.packed(value_features(Book(spark, base_dir)).select(*VALUE_FEATURES))
     one = x.agg(*[(F.var_pop(c) * F.count(F.lit(1))).alias(c) for c in VALUE_FEATURES]).collect()[0]
     rows = [(1, float(sum(one[c] for c in VALUE_FEATURES)))]
-    for k in range(2, max_k + 1):
-        cost, _ = cluster.best_kmeans(x, k, range(starts))
-        rows.append((k, float(cost)))
+    runs = [(k, seed) for k in range(2, max_k + 1) for seed in range(starts)]
+    costs = [cost for cost, _ in cluster.kmeans_runs(x, VALUE_FEATURES, runs)]
+    rows += [(k, min(costs[(k - 2) * starts:(k - 1) * starts])) for k in range(2, max_k + 1)]
     return spark.createDataFrame(rows, "k int, inertia double")
 
 
@@ -136,9 +136,9 @@ def reviewer_features(book: Book) -> DataFrame:
 
 
 def feedback_segments(book: Book, k: int = 4, starts: int = 10) -> DataFrame:
-    x = cluster.assemble(reviewer_features(book), SEGMENT_FEATURES).cache()
-    _, model = cluster.best_kmeans(x, k, range(starts))
-    centres = np.array(model.clusterCenters())
+    x = models.packed(reviewer_features(book))
+    _, centres = min(cluster.kmeans_runs(x, SEGMENT_FEATURES, [(k, seed) for seed in range(starts)]),
+                     key=lambda run: run[0])
     c, d2 = cluster.nearest_centre(SEGMENT_FEATURES, centres)
     return x.select("feedback_id", "category", "age", "lexicon_score", c.cast("int"), d2)
 
