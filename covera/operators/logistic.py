@@ -71,11 +71,13 @@ def _sums(rows: DataFrame, fits: Sequence[Fit], columns: list[str], w: np.ndarra
     return found[:, 0], found[:, 1:1 + p], found[:, 1 + p:].reshape(-1, p, p)
 
 
-def fit_all(rows: DataFrame, fits: Sequence[Fit], tol: float = 1e-10, steps: int = 200) -> np.ndarray:
+def fit_all(rows: DataFrame, fits: Sequence[Fit], tol: float = 1e-10, steps: int = 200,
+            start: np.ndarray | None = None) -> np.ndarray:
     """Weights (fits x (1 + features), intercept first) by Newton steps that are halved while the loss rises.
 
     ``rows`` has a vector column ``features``, a 0/1 column ``label`` and the
     fold columns; cache it.  Ends when no fit gains more than ``tol`` of its loss.
+    Weights near the result, given as ``start``, save steps.
     """
     columns = sorted({f.fold_column for f in fits})
     plain = _plain(rows, columns)
@@ -85,7 +87,7 @@ def fit_all(rows: DataFrame, fits: Sequence[Fit], tol: float = 1e-10, steps: int
     p = first[0] + 1
     ridge = np.repeat(1 / np.array([[f.c] for f in fits]), p, axis=1)
     ridge[:, 0] = 0
-    w, move = np.zeros((len(fits), p)), np.zeros((len(fits), p))
+    w, move = np.zeros((len(fits), p)) if start is None else start.copy(), np.zeros((len(fits), p))
     best = np.full(len(fits), np.inf)
     live = np.ones(len(fits), bool)
     for _ in range(steps):
@@ -107,6 +109,12 @@ def fit_all(rows: DataFrame, fits: Sequence[Fit], tol: float = 1e-10, steps: int
     return w
 
 
+def fit_one(rows: DataFrame, c: float, start: np.ndarray | None = None) -> np.ndarray:
+    """Weights of one fit on all ``rows`` (features, label), intercept first."""
+    return fit_all(rows.withColumn("_fold", F.lit(0)), [Fit(c, "_fold", -1)],
+                   start=None if start is None else start[None])[0]
+
+
 def held_out_aucs(rows: DataFrame, fits: Sequence[Fit]) -> list[float | None]:
     """AUC of each fit on the fold that it left out; null if the fold lacks a class."""
     columns = sorted({f.fold_column for f in fits})

@@ -163,18 +163,10 @@ def encoded_life(spark: SparkSession, base_dir: str):
                     "features").cache(), feats
 
 
-def _logistic(c: float, n: int) -> LogisticRegression:
-    """L2 logistic regression minimising sum of log losses + ||w||^2 / (2C)."""
-    return LogisticRegression(featuresCol="features", labelCol="label", regParam=1.0 / (c * n),
-                              elasticNetParam=0.0, standardization=False, maxIter=1000, tol=1e-10)
-
-
 def logistic_regression_fit_job(spark: SparkSession, base_dir: str, c: float = 1.0) -> DataFrame:
     x, feats = encoded_life(spark, base_dir)
-    train = x.where(~F.col("plain_test"))
-    n = train.count()
-    m = _logistic(c, n).fit(train)
-    rows = [("intercept", float(m.intercept))] + [(f, float(w)) for f, w in zip(feats, m.coefficients)]
+    weights = logistic.fit_one(models.packed(x.where(~F.col("plain_test"))), c)
+    rows = [(f, float(w)) for f, w in zip(["intercept", *feats], weights)]
     return spark.createDataFrame(rows, "term string, coef double")
 
 
