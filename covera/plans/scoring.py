@@ -44,9 +44,12 @@ def _numeric(df: DataFrame, numbers) -> DataFrame:
 
 def tuned_classifier(train: DataFrame, id_col: str, label: str, categories, numbers, path: str,
                      folds: int = 3) -> PipelineModel:
-    """Weighted logistic pipeline tuned by cross-validated AUC, saved and reloaded."""
+    """Weighted logistic pipeline tuned by cross-validated AUC, saved and reloaded.
+
+    Each of its fits passes over the rows up to 50 times, so they are packed first.
+    """
     train = models.balanced_weights(train, label)
-    train = models.with_folds(train, id_col, folds, seed=7)
+    train = models.packed(models.with_folds(train, id_col, folds, seed=7), 100_000)
     lr = LogisticRegression(featuresCol="features", labelCol=label, weightCol="weight", maxIter=50,
                             tol=1e-6)
     pipe = Pipeline(stages=models.tabular_stages(categories, numbers) + [lr])
