@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 
 from covera.operators import logistic
-from covera.plans import scoring
+from covera.plans import scoring, selection
 from tests.tasks import counted_tasks
 
 
@@ -30,3 +30,10 @@ def test_tuning_packs_scattered_rows(spark, tmp_path):
         scattered, "id", "label", ["kind"], ["amount"], str(tmp_path / "model")))
     assert model.transform(scattered).count() == 300
     assert tasks < 2000  # nine fits and a last one, each of up to 50 passes over the rows
+
+
+def test_elimination_ranks_every_feature_once(spark, small):
+    rows = selection.recursive_elimination_job(spark, small).toPandas()
+    n = len(scoring.onehot_life(spark, small)[1])
+    assert sorted(rows["rank"]) == list(range(1, n + 1)) and rows["feature"].nunique() == n
+    assert (rows["rank"] + rows["eliminated_at"] == n + 1).all()
