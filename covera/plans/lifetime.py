@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from covera.functions.keys import key_upper
 from covera.operators import survival
-from covera.operators.relational import band, global_rank
+from covera.operators.relational import band, global_rank, large
 from covera.operators.sizing import broadcast_if_small
 from covera.plans.marts import Book, churn_mart, net_profit
 
@@ -116,7 +116,7 @@ def lifetime_value(book: Book) -> DataFrame:
     base = survival.breslow_baseline(fit["rows"], "elapsed_days", "churn", cols, beta)
     mart = all_rows.where(F.col("churn") == 0)
     profit = net_profit(book).select("client_id", F.col("net_profit").cast("double").alias("net_profit"))
-    x = mart.withColumns(fit["design"]).join(profit, "client_id")
+    x = mart.withColumns(fit["design"]).join(large(profit), "client_id")
     risk = F.exp(sum((F.lit(float(b)) * F.col(c) for c, b in zip(cols, beta)), F.lit(0.0)))
     x = x.withColumn("_r", risk)
     # Step function H0 on every whole day up to the last event time; later
@@ -138,9 +138,9 @@ def lifetime_value(book: Book) -> DataFrame:
         return x.select("client_id", day.alias("day")).join(h0, "day").select(
             "client_id", F.col("h0").alias(name))
 
-    y = x.join(at(F.col("elapsed_days"), "_hs"), "client_id")
+    y = x.join(large(at(F.col("elapsed_days"), "_hs")), "client_id")
     for k in range(1, 6):
-        y = y.join(at(F.col("elapsed_days") + 365 * k, f"_h{k}"), "client_id")
+        y = y.join(large(at(F.col("elapsed_days") + 365 * k, f"_h{k}")), "client_id")
     s = {k: F.exp(-(F.col(f"_h{k}") - F.col("_hs")) * F.col("_r")) for k in range(1, 6)}
     ltv = sum((F.col("net_profit") * s[k] / (1 + DISCOUNT[k - 1]) ** k for k in range(1, 6)), F.lit(0.0))
     y = y.select("client_id", "net_profit", s[1].alias("s1"), s[5].alias("s5"), ltv.alias("ltv"))
@@ -174,7 +174,7 @@ def customer_segments_job(spark: SparkSession, base_dir: str) -> DataFrame:
     places = broadcast_if_small(book.raw("places").select(key_upper("place").alias("_place"),
                                                            "population"), 1_000_000)
     geo = clients.join(places, F.upper(F.trim(clients["region"])) == places["_place"], "left")
-    out = ltv.join(geo, "client_id", "left").join(prop, "client_id", "left")
+    out = ltv.join(large(geo), "client_id", "left").join(large(prop), "client_id", "left")
     pop = F.col("population")
     tier = band(pop, CITY_TIER_EDGES, CITY_TIERS, closed="left")
     cls = band(pop, POPULATION_EDGES, POPULATION_CLASSES, closed="left")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from covera.functions.dates import completed_years
 from covera.operators import cluster, models, profile
+from covera.operators.relational import large
 from covera.plans import feedback as fb
 from covera.plans.marts import Book, churn_mart, net_profit
 
@@ -121,7 +122,7 @@ def reviewer_features(book: Book) -> DataFrame:
     users = fb.unique_feedback(book).select("feedback_id", F.trim("client_id").alias("client_id"),
                                             "category")
     clients = book.clients().select("client_id", completed_years(F.col("_birth")).alias("age"))
-    x = (pol.join(users, "feedback_id").join(clients, "client_id").join(lex, "feedback_id")
+    x = (pol.join(large(users), "feedback_id").join(large(clients), "client_id").join(large(lex), "feedback_id")
          .where(F.col("age").isNotNull())
          .select("feedback_id", "category", F.col("age").cast("double").alias("age"),
                  F.col("score").alias("lexicon_score")))
