@@ -50,7 +50,8 @@ def accept_batch(batch: DataFrame, batch_id: int, accepted: str) -> None:
         return
     seen = _accepted_days(spark, accepted, days)
     new = rows if seen is None else rows.join(seen, "txn_id", "left_anti")
-    new.write.mode("append").partitionBy("posted_month").parquet(accepted)
+    # Months are dealt over the tasks, and large ones split, so that a batch adds few files and no task gets most of it.
+    new.hint("rebalance", F.col("posted_month")).write.mode("append").partitionBy("posted_month").parquet(accepted)
     rows.unpersist()
 
 
@@ -72,9 +73,9 @@ def daily_totals(spark: SparkSession, accepted: str) -> DataFrame:
 
 
 def run_daily_premiums(spark: SparkSession, feed_dir: str, accepted: str, checkpoint: str,
-                       target: str) -> DataFrame:
+                       target: str, files_per_trigger: int = 1) -> DataFrame:
     """Run the stream to the end of the feed and write the daily totals table."""
-    q = start_daily_premiums(spark, feed_dir, accepted, checkpoint)
+    q = start_daily_premiums(spark, feed_dir, accepted, checkpoint, files_per_trigger)
     q.awaitTermination()
     daily_totals(spark, accepted).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
