@@ -45,9 +45,13 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, with a digest of the text that they decode to."""
+    """Token ids of each document, with a digest of the text that they decode to.
+
+    Workers remember fewer words than an encoder that runs alone, as executors
+    still hold memory that the earlier stages took.
+    """
     definition = read_text(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return byte_pairs.encode_decode(docs, definition).select(
+    return byte_pairs.encode_decode(docs, definition, most_words=100_000).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

@@ -81,13 +81,16 @@ def byte_letters() -> dict[str, int]:
 
 
 class ByteCodec:
-    """Encoder and decoder of one vocabulary; ids are passed as int32 bytes."""
+    """Encoder and decoder of one vocabulary; ids are passed as int32 bytes.
 
-    def __init__(self, definition: str):
+    ``most`` bounds each generation of remembered words.
+    """
+
+    def __init__(self, definition: str, most: int = _MOST_WORDS):
         from tokenizers import pre_tokenizers
 
-        self.words = Recent(lambda word: self.encode_word(" " + word), _MOST_WORDS)
-        self.parts = Recent(self.encode_part, _MOST_WORDS)
+        self.words = Recent(lambda word: self.encode_word(" " + word), most)
+        self.parts = Recent(self.encode_part, most)
         model = json.loads(definition)
         self.vocab: dict[str, int] = model["model"]["vocab"]
         merges = model["model"]["merges"]
@@ -109,13 +112,17 @@ class ByteCodec:
         return array("i", merge_pairs([self.first[b] for b in part.encode()], self.ranks, self.merged)).tobytes()
 
     def encode_word(self, word: str) -> bytes:
-        """Ids of a text in which no blank follows a non-blank."""
+        """Ids of a text in which no blank follows a non-blank.
+
+        ``words`` keeps what this returns, so a word of one pre-token is not kept a second time in ``parts``.
+        """
         body = word.rstrip(MARKS)
         if word[:1] == " " and body[1:].isalpha() and max(body) < LATIN_END:  # a blank with its word, and the rest
-            parts = [body, word[len(body):]] if len(body) < len(word) else [body]
-        else:
-            parts = [bytes([self.letters[c] for c in p]).decode() for p, _ in self.pre.pre_tokenize_str(word)]
-        return b"".join([self.parts[p] for p in parts])
+            if len(body) == len(word):
+                return self.encode_part(word)
+            return self.words[body[1:]] + self.parts[word[len(body):]]
+        parts = [bytes([self.letters[c] for c in p]).decode() for p, _ in self.pre.pre_tokenize_str(word)]
+        return self.encode_part(parts[0]) if len(parts) == 1 else b"".join([self.parts[p] for p in parts])
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as int32 bytes."""
@@ -137,17 +144,18 @@ class ByteCodec:
         return b"".join([table[i] for i in np.frombuffer(ids, np.int32).tolist()]).decode("utf-8", "replace")
 
 
-def encode_decode(docs: DataFrame, definition: str) -> DataFrame:
+def encode_decode(docs: DataFrame, definition: str, most_words: int = _MOST_WORDS) -> DataFrame:
     """doc_id, ids and the text decoded from them, for every row of ``docs``.
 
     ``definition`` is the JSON text of a byte-level BPE tokenizer.  Its special
     tokens are recognised in texts.  A null text counts as empty: no ids and
     an empty decoded text.  Columns other than doc_id and text are ignored.
+    Fewer remembered words (``most_words``) take less memory and more time.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches):
-        codec = per_worker(ByteCodec, shipped.value)
+        codec = per_worker(ByteCodec, shipped.value, most_words)
         for rows in batches:
             for part in text_slices(rows, "text"):
                 ids = [codec.encode(t or "") for t in part.column("text").to_pylist()]

@@ -122,6 +122,7 @@ class Recent(dict):
         if value is None:
             value = self.make(key)
         if len(self) >= self.most:
+            self.older = {}  # frees the oldest words before the others are copied
             self.older = dict(self)
             self.clear()
         self[key] = value

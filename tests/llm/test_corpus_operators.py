@@ -48,6 +48,13 @@ def test_byte_pairs_equal_the_library(spark):
     assert byte_pairs.encode_decode(empty(spark), definition).count() == 0
 
 
+@needs_tokenizers
+def test_byte_pairs_keep_each_word_once():
+    codec = byte_pairs.ByteCodec(read_text(os.path.join(TOKENIZERS, "byte_bpe_50k.json")))
+    codec.encode("some plain words, and " + " ".join(f"w{i}" for i in range(50)))
+    assert not {p for p in codec.parts if p[1:] in codec.words}
+
+
 def test_copies_within_one_template_are_linked(spark):
     """Texts that the centre of a bucket is just too different from may still be copies of each other."""
     rng = random.Random(9)
