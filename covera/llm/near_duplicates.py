@@ -8,7 +8,9 @@ m texts gives m - 1 candidate pairs: a star around its most central text, the
 one that shares most buckets with others.  Every candidate is checked on the
 full shingle sets before it links two texts.  Texts that the centre does not
 confirm may still resemble other members of its star, as texts of one template
-do; they are compared with those where the star is checked.
+do; they are compared with those where the star is checked.  A star too large
+for one task is checked in blocks, and members that no link of their block
+connects with the centre are then compared with all other blocks.
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ BLOCK = 512
 _SKETCH = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.binary()),
                      ("low", pa.int64()), ("bands", pa.list_(pa.int64()))])
 _LINK = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+_CHECKED = pa.schema([*_LINK, ("linked", pa.bool_())])
 
 
 def _donor(bins: np.ndarray, attempt: int) -> np.ndarray:
@@ -103,8 +106,13 @@ def _alike(a: np.ndarray, b: np.ndarray, threshold: int) -> bool:
     return 100 * both >= threshold * (len(a) + len(b) - both)
 
 
-def star_links(names: list[int], sets: list[np.ndarray], threshold: int) -> list[tuple[int, int]]:
-    """Links that connect all alike texts of one star, whose centre stands first.
+def _near(signatures: np.ndarray, own: np.ndarray, threshold: int) -> list[int]:
+    """Signatures that agree with ``own`` in enough bins for alike texts."""
+    return np.flatnonzero((signatures == own).mean(1) >= threshold / 100 - 0.12).tolist()
+
+
+def star_links(names: list[int], sets: list[np.ndarray], threshold: int) -> tuple[list[tuple[int, int]], list[int]]:
+    """Links that connect all alike texts of one star, whose centre stands first, and members left without the centre.
 
     Members that the centre does not confirm are compared with all others that
     they are not yet connected with, if their signatures come near enough.
@@ -113,16 +121,35 @@ def star_links(names: list[int], sets: list[np.ndarray], threshold: int) -> list
     links = [(names[0], names[i]) for i in range(1, len(sets)) if group[i] == 0]
     apart = [i for i, g in enumerate(group) if g]
     if not apart or len(sets) == 2:
-        return links
+        return links, [names[i] for i in apart]
     signatures = np.stack([signature(s) for s in sets])
     for i in apart:
-        near = (signatures == signatures[i]).mean(1)
-        for j in np.flatnonzero(near >= threshold / 100 - 0.12).tolist():
+        for j in _near(signatures, signatures[i], threshold):
             if group[i] != group[j] and _alike(sets[i], sets[j], threshold):
                 links.append((names[i], names[j]))
                 old = group[i]
                 group = [group[j] if g == old else g for g in group]
-    return links
+    return links, [names[i] for i in apart if group[i] != group[0]]
+
+
+def _block_rows(docs: DataFrame, wanted: DataFrame, key: list[str]) -> DataFrame:
+    """Texts of the ``wanted`` documents, the rows of a ``key`` together and by role."""
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
+    return (probable_matches(texts, "doc_id", wanted).join(wanted, "doc_id").repartition(*key)
+            .sortWithinPartitions(*key, "role", "doc_id").select(*key, "role", "doc_id", "set_id", "text"))
+
+
+def _block_sets(batches, key: list[str], width: int):
+    """Key, role, doc_id and shingle set of each wanted text; other rows may repeat its doc_id."""
+    last = None
+    for b in batches:
+        for *at, role, doc, set_id, text in zip(*(b.column(n).to_pylist() for n in (*key, "role", "doc_id", "set_id")),
+                                                utf8_rows(b.column("text"))):
+            if last != (at, role, doc):
+                s = shingle_set(text, width)
+                if hashlib.blake2b(s, digest_size=16).digest() == set_id:
+                    last = (at, role, doc)
+                    yield at, role, doc, s
 
 
 def confirmed_links(docs: DataFrame, pairs: DataFrame, width: int, threshold: int) -> DataFrame:
@@ -130,7 +157,8 @@ def confirmed_links(docs: DataFrame, pairs: DataFrame, width: int, threshold: in
 
     The members of a hub are dealt into blocks by their lowest shingle, which
     alike texts mostly share, and blocks that stay too large by member.  Each receives the hub's text once, so a
-    hub with very many members is checked by many tasks.
+    hub with very many members is checked by many tasks.  ``links_across``
+    finds what links members of different blocks.
     """
     def deal(rows: DataFrame, by: list[str], column: str, name: str) -> DataFrame:
         sizes = rows.groupBy(*by).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
@@ -141,32 +169,76 @@ def confirmed_links(docs: DataFrame, pairs: DataFrame, width: int, threshold: in
                            F.lit(0).alias("role")).distinct()
               .unionByName(dealt.select("hub", "block", "part", F.col("member").alias("doc_id"),
                                         F.col("member_set").alias("set_id"), F.lit(1).alias("role"))))
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
+    key = ["hub", "block", "part"]
 
     def run(batches):
         star, names, sets = None, [], []
 
-        def links() -> pa.RecordBatch:
-            found = star_links(names, sets, threshold) if len(names) > 1 and names[0] == star[0] else []
-            return batch({"a": [a for a, _ in found], "b": [b for _, b in found]}, _LINK)
-
-        for b in batches:
-            for hub, block, part, doc, set_id, text in zip(
-                    *(b.column(n).to_pylist() for n in ("hub", "block", "part", "doc_id", "set_id")),
-                    utf8_rows(b.column("text"))):
-                if star != (hub, block, part):
-                    yield links()
-                    star, names, sets = (hub, block, part), [], []
-                s = shingle_set(text, width)
-                if hashlib.blake2b(s, digest_size=16).digest() == set_id and doc not in names[-1:]:
-                    names.append(doc)  # other rows may repeat the doc_id
-                    sets.append(s)
-        yield links()
+        def checked() -> pa.RecordBatch:
+            found, apart = star_links(names, sets, threshold) if len(names) > 1 and names[0] == star[0] else ([], [])
+            return batch({"a": [a for a, _ in found] + [star[0]] * len(apart), "b": [b for _, b in found] + apart,
+                          "linked": [True] * len(found) + [False] * len(apart)}, _CHECKED)
+
+        for at, _, doc, s in _block_sets(batches, key, width):
+            if star != at:
+                if names:
+                    yield checked()
+                star, names, sets = at, [], []
+            names.append(doc)
+            sets.append(s)
+        if names:
+            yield checked()
+
+    found = written(_block_rows(docs, wanted, key).mapInArrow(run, "a long, b long, linked boolean"), "checked-stars")
+    links = found.where("linked").select("a", "b")
+    split = pairs.groupBy("hub").agg(F.count("*").alias("members")).where(F.col("members") > BLOCK)
+    apart = written(found.where("NOT linked").select(F.col("a").alias("hub"), F.col("b").alias("member"))
+                    .join(split, "hub"), "apart")
+    return links if apart.isEmpty() else links.unionByName(links_across(docs, pairs, apart, width, threshold))
+
+
+def links_across(docs: DataFrame, pairs: DataFrame, apart: DataFrame, width: int, threshold: int) -> DataFrame:
+    """Links between the ``apart`` members (hub, member, members of the hub) and all members of their star.
+
+    Both sides are dealt into blocks and every block of one meets every block
+    of the other, so no link is missed.  A task holds the sets of one block of
+    ``apart``; the other texts pass by.
+    """
+    sizes = apart.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).alias("rows"),
+                                     F.ceil(F.first("members") / BLOCK).alias("columns"))
+    stars = pairs.join(sizes, "hub")
+    place = lambda n: F.pmod(F.xxhash64("member"), n)
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    rest = [F.col("member").alias("doc_id"), F.col("member_set").alias("set_id")]
+    wanted = (stars.join(apart.select("hub", "member"), ["hub", "member"], "left_semi")
+              .select("hub", place("rows").alias("row"), every("columns").alias("column"), *rest, F.lit(0).alias("role"))
+              .unionByName(stars.select("hub", every("rows").alias("row"), place("columns").alias("column"), *rest,
+                                        F.lit(1).alias("role"))))
+    key = ["hub", "row", "column"]
 
-    key = ["hub", "block", "part"]
-    return (probable_matches(texts, "doc_id", wanted).join(wanted, "doc_id").repartition(*key)
-            .sortWithinPartitions(*key, "role", "doc_id")
-            .select(*key, "doc_id", "set_id", "text").mapInArrow(run, "a long, b long"))
+    def run(batches):
+        block, names, sets, signatures, group = None, [], [], None, []
+        for at, role, doc, s in _block_sets(batches, key, width):
+            if block != at:
+                block, names, sets, signatures, group = at, [], [], None, []
+            if role == 0:
+                names.append(doc)
+                sets.append(s)
+                continue
+            if not names:
+                continue
+            if signatures is None:
+                signatures, group = np.stack([signature(x) for x in sets]), list(range(len(names)))
+            links, met = [], None
+            for i in _near(signatures, signature(s), threshold):
+                if names[i] != doc and group[i] != met and _alike(sets[i], s, threshold):
+                    links.append((names[i], doc))
+                    old, met = group[i], group[i] if met is None else met
+                    group = [met if g == old else g for g in group]
+            if links:
+                yield batch({"a": [a for a, _ in links], "b": [b for _, b in links]}, _LINK)
+
+    return _block_rows(docs, wanted, key).mapInArrow(run, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, threshold: int = 80) -> DataFrame:

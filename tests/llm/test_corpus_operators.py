@@ -79,6 +79,11 @@ def test_copies_within_one_template_are_linked(spark):
     assert [found[i] for i in range(80)] == group
 
 
+def test_copies_in_different_blocks_of_a_template_are_linked(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    test_copies_within_one_template_are_linked(spark)
+
+
 @needs_tokenizers
 def test_token_counts_equal_a_whole_text_unigram_model(spark):
     scores = token_counts.piece_scores(os.path.join(TOKENIZERS, "piece_bpe_32k.model"))
