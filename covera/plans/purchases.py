@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -11,23 +11,21 @@ def coupon_features(purchases: DataFrame, customers: DataFrame) -> DataFrame:
 
     ``purchases`` has customer_id, item_id, coupon_id (null if no coupon covers
     the item), day, quantity, discounted (boolean) and disc_percent;
-    ``customers`` has customer_id and segment.  Purchases are summed once per
-    customer, item and day; both levels start from those sums.
+    ``customers`` has customer_id and segment.  Purchases are dealt by customer
+    and day, which serves both the size of a day's basket and the daily sums.
     """
-    daily = purchases.groupBy("customer_id", "coupon_id", "item_id", "day").agg(
-        F.count("*").alias("n"), F.count_if("discounted").alias("discounted"), F.sum("quantity").alias("quantity"))
-    baskets = daily.groupBy("customer_id", "day").agg(F.sum("n").alias("basket"))
-    per_coupon = (daily.where("coupon_id IS NOT NULL").groupBy("customer_id", "coupon_id", "day")
-                  .agg(*[F.sum(c).alias(c) for c in ("n", "discounted", "quantity")])
-                  .join(baskets, ["customer_id", "day"]).groupBy("customer_id", "coupon_id")
-                  .agg(F.count("*").alias("within_date"), F.sum("discounted").alias("discount_bin"),
-                       F.sum("quantity").alias("quantity"),
-                       (F.sum(F.col("n") * F.col("basket")) / F.sum("n")).alias("item_bought")))
-    overall = daily.groupBy("customer_id").agg(
+    basket = F.count("*").over(Window.partitionBy("customer_id", "day"))
+    daily = (purchases.withColumn("basket", basket).where("coupon_id IS NOT NULL AND day IS NOT NULL")
+             .groupBy("customer_id", "day", "coupon_id")
+             .agg(F.count("*").alias("n"), F.sum("basket").alias("baskets"), F.count_if("discounted").alias("discounted"),
+                  F.sum("quantity").alias("quantity")))
+    per_coupon = daily.groupBy("customer_id", "coupon_id").agg(
+        F.count("*").alias("within_date"), F.sum("discounted").alias("discount_bin"), F.sum("quantity").alias("quantity"),
+        (F.sum("baskets") / F.sum("n")).alias("item_bought"))
+    overall = purchases.groupBy("customer_id").agg(
         F.count_distinct("item_id").alias("F_item_id_nunique"), F.count_distinct("coupon_id").alias("F_coupon_id_nunique"),
-        F.count_distinct(F.weekofyear("day")).alias("F_date_w_nunique"))
-    discounts = purchases.groupBy("customer_id").agg(F.avg("disc_percent").alias("F_disc_percent_mean"),
-                                                     F.stddev_samp("disc_percent").alias("F_disc_percent_std"))
-    return (per_coupon.join(overall, "customer_id").join(discounts, "customer_id").join(customers, "customer_id", "left")
+        F.count_distinct(F.weekofyear("day")).alias("F_date_w_nunique"),
+        F.avg("disc_percent").alias("F_disc_percent_mean"), F.stddev_samp("disc_percent").alias("F_disc_percent_std"))
+    return (per_coupon.join(overall, "customer_id").join(customers, "customer_id", "left")
             .select(*per_coupon.columns, "F_item_id_nunique", "F_coupon_id_nunique", "F_date_w_nunique",
                     "F_disc_percent_mean", "F_disc_percent_std", "segment"))

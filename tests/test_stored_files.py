@@ -53,3 +53,11 @@ def test_coupon_features_of_one_customer(spark):
     assert a.item_bought == pytest.approx((3 + 3 + 2) / 3)
     assert (a.F_item_id_nunique, a.F_coupon_id_nunique, a.F_date_w_nunique) == (4, 2, 1)
     assert a.F_disc_percent_mean == pytest.approx(0.15)
+
+
+def test_purchases_are_dealt_by_customer_and_day_once(spark):
+    purchases = spark.createDataFrame([], "customer_id long, item_id long, coupon_id string, day date, quantity double, "
+                                          "discounted boolean, disc_percent double")
+    found = coupon_features(purchases, spark.createDataFrame([], "customer_id long, segment string"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 2  # baskets are counted in place, not joined
