@@ -136,7 +136,7 @@ def svr_fit_job(spark: SparkSession, base_dir: str, epsilon: float = 0.1, c: flo
     """Linear epsilon-insensitive regression of log premium.
 
     Minimises ``|w|^2 / 2 + C sum max(0, |y - f| - epsilon)`` by iteratively
-    reweighted least squares: each round is one aggregation of a weighted
+    reweighted least squares: each round is one pass over the rows for a weighted
     Gram matrix and a small solve.  It approaches the SVR optimum and is not
     bit-identical to a dual (SMO) solver.
     """
@@ -152,16 +152,17 @@ def svr_fit_job(spark: SparkSession, base_dir: str, epsilon: float = 0.1, c: flo
     p = len(cols)
     reg = np.eye(p)
     reg[0, 0] = 0.0
-    n, _, g = linear.gram(tr, [*cols, "y"])
+    g = linear.weighted_gram(tr, cols, "y", lambda x, y: (np.ones(len(y)), y))
     beta = np.linalg.solve(g[:p, :p] + 1e-6 * np.eye(p), g[:p, p])
     for _ in range(rounds):
-        f = linear.dot_expr(cols, beta)
-        r = F.col("y") - f
-        s = F.greatest(F.abs(r) - epsilon, F.lit(1e-4))
-        wt = F.when(F.abs(r) > epsilon, F.lit(c) / s).otherwise(F.lit(0.0))
-        tgt = F.when(r > 0, F.col("y") - epsilon).otherwise(F.col("y") + epsilon)
-        ww = tr.select(*cols, wt.alias("_w"), tgt.alias("_t"))
-        _, _, gw = linear.gram(ww, [*cols, "_t"], weight="_w")
+        def tube(x, y, beta=beta):
+            """Rows outside the tube pull towards its nearer edge, the others not at all."""
+            r = y - x @ beta
+            away = np.abs(r)
+            weights = np.where(away > epsilon, c / np.maximum(away - epsilon, 1e-4), 0.0)
+            return weights, np.where(r > 0, y - epsilon, y + epsilon)
+
+        gw = linear.weighted_gram(tr, cols, "y", tube)
         new = np.linalg.solve(gw[:p, :p] + reg, gw[:p, p])
         if np.max(np.abs(new - beta)) < 1e-8:
             beta = new
